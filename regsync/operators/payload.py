@@ -179,12 +179,9 @@ def submission_identifiers(cands: DataFrame, cfg: SyncConfig) -> DataFrame:
     return cands.select("pub_id", "record_id", identifiers(cfg).alias("identifiers")).distinct()
 
 
-_JSON_NULL = F.parse_json(F.lit("null"))
-
-
 def _present(value: Column) -> Column:
     """A key that is always written: NULL becomes JSON null."""
-    return F.coalesce(value.cast("variant"), _JSON_NULL)
+    return F.coalesce(value.cast("variant"), F.parse_json(F.lit("null")))
 
 
 def _optional(value: Column) -> Column:

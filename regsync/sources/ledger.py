@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsync.functions.columns import placeholder_to_null, repo_id_from_ark, truncate_to_millis
-from regsync.sources.schemas import LEDGER
+from regsync.sources.schemas import LEDGER, column_names
 
-LEDGER_COLUMNS = tuple(f.name for f in LEDGER.fields)
+LEDGER_COLUMNS = column_names(LEDGER)
 
 SNAPSHOT_COLUMNS = (
     "id",

@@ -6,11 +6,24 @@ export fails loudly instead of silently changing types.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
 
+def _schema(ddl: str) -> str:
+    """Schemas are kept as DDL text; Spark's readers accept it directly."""
+    return ddl
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+
+def column_names(ddl: str) -> tuple[str, ...]:
+    """Top-level column names of a DDL schema (types never contain a top-level comma)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split()[0])
+            start = i + 1
+    return tuple(names)
 
 
 PUBLICATION = _schema(
@@ -66,7 +79,7 @@ REGISTRY_RESPONSE = _schema(
     "body STRING, received_at TIMESTAMP_NTZ"
 )
 
-CATALOG_SCHEMAS: dict[str, T.StructType] = {
+CATALOG_SCHEMAS: dict[str, str] = {
     "publication": PUBLICATION,
     "pub_record": PUB_RECORD,
     "record_file": RECORD_FILE,
@@ -77,7 +90,7 @@ CATALOG_SCHEMAS: dict[str, T.StructType] = {
     "user_link": USER_LINK,
 }
 
-ALL_SCHEMAS: dict[str, T.StructType] = {
+ALL_SCHEMAS: dict[str, str] = {
     **CATALOG_SCHEMAS,
     "ledger": LEDGER,
     "registry_record": REGISTRY_RECORD,
