@@ -246,14 +246,14 @@ def run_log(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> D
 def outbox_requests(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
     """The run's requests, written once to the run folder before any is sent."""
     t = _tables(spark, table_dir)
-    run = RunContext.start(spark, t, cfg, "outbox")
-    return run.write_outbox()
+    run = RunContext.start(spark, t, cfg, "outbox", lists=False)
+    return RunContext.published(run.write_outbox())
 
 
 def resume_delivery(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
     t = _tables(spark, table_dir)
-    run = RunContext.start(spark, t, cfg, "resume")
-    return pending_requests(run.outbox(), t.registry_response)
+    run = RunContext.start(spark, t, cfg, "resume", lists=False)
+    return RunContext.published(pending_requests(run.write_outbox(), t.registry_response))
 
 
 def ledger_inserts(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
@@ -406,3 +406,77 @@ def upcoming_embargo_releases(spark: SparkSession, table_dir: str, cfg: SyncConf
     return audits.upcoming_embargo_releases(t, cfg, load_ledger(t.ledger))
 
 
+
+
+# ---------------------------------------------------------------- landing
+
+
+def catalog_load(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """Land the catalog with declared schemas into a fresh folder; bad rows to quarantine."""
+    from regsync.sources.loaders import catalog_load as land
+
+    return land(spark, table_dir, new_run_dir(spark, "catalog_load"))
+
+
+# ---------------------------------------------------------------- statistics and models
+
+
+def submission_identity_groups(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    from regsync.operators.identity import submission_identity_groups as groups
+
+    t = _tables(spark, table_dir)
+    return groups(t.ledger, t.pub_record, cfg)
+
+
+def distinct_doi_estimates(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    from regsync.operators.estimates import distinct_doi_estimates as estimate
+
+    return estimate(_tables(spark, table_dir).pub_record)
+
+
+def file_size_quantiles(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    from regsync.operators.estimates import file_size_quantiles as quantiles
+
+    return quantiles(_tables(spark, table_dir).record_file)
+
+
+def release_risk_model(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """Scores per submission from a model trained on the registry's outcomes."""
+    from regsync.operators.risk_model import release_risk, risk_features
+
+    t = _tables(spark, table_dir)
+    feats = risk_features(
+        t.ledger, t.registry_record, t.publication, t.pub_record, t.record_file, t.record_person, cfg
+    )
+    scored, _auc = release_risk(feats)
+    return scored
+
+
+# ---------------------------------------------------------------- streams
+
+
+def response_stream_ledger(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """Fold replies read as a stream into the ledger; the catalog and ledger stay fixed."""
+    from regsync.streaming.streams import stream_latest_replies
+
+    t = _tables(spark, table_dir)
+    run = RunContext.start(spark, t, cfg, "response_stream", lists=False)
+    latest = stream_latest_replies(spark, table_dir, f"{run.run_dir}/stream")
+    return ledger_changes.apply_responses(t.ledger, latest, run.new_rows, run.update_rows, run.media_rows, cfg)
+
+
+def catalog_change_feed(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """Record changes after the ledger's time, from records read as a stream."""
+    from regsync.streaming.streams import stream_catalog_changes
+
+    t = _tables(spark, table_dir)
+    return stream_catalog_changes(
+        spark, table_dir, snapshot_frame(t.ledger), cfg, f"{new_run_dir(spark, 'change_feed')}/stream"
+    )
+
+
+def comment_issue_monitor(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """Latest comment state per registry record, from comments read as a stream."""
+    from regsync.streaming.streams import stream_comment_issues
+
+    return stream_comment_issues(spark, table_dir, f"{new_run_dir(spark, 'comment_monitor')}/stream")

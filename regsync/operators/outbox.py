@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from regsync.operators.replies import parse_metadata_replies
 
 OUTBOX_COLUMNS = ("request_key", "stage", "pub_id", "registry_id", "method", "path", "filename")
+# The outbox as written also carries the file URL media requests upload from.
+OUTBOX_FULL_COLUMNS = OUTBOX_COLUMNS + ("file_url",)
 
 
 def request_key(stage: Column, pub_id: Column, registry_id: Column) -> Column:
@@ -33,7 +35,7 @@ def request_key(stage: Column, pub_id: Column, registry_id: Column) -> Column:
 def _finish(df: DataFrame) -> DataFrame:
     return df.withColumn(
         "request_key", request_key(F.col("stage"), F.col("pub_id"), F.col("registry_id"))
-    ).select(*OUTBOX_COLUMNS)
+    ).select(*OUTBOX_FULL_COLUMNS)
 
 
 def first_rows_by(df: DataFrame, key: str, order: list[str], fields: list[str]) -> DataFrame:
@@ -46,7 +48,7 @@ def first_rows_by(df: DataFrame, key: str, order: list[str], fields: list[str])
     )
 
 
-def outbox_requests(
+def outbox_requests_full(
     new_rows: DataFrame, update_rows: DataFrame, media_rows: DataFrame, latest: DataFrame
 ) -> DataFrame:
     """Every request a run sends, one per target.
@@ -66,6 +68,7 @@ def outbox_requests(
             F.lit("POST").alias("method"),
             F.lit("/records/submit").alias("path"),
             F.lit(None).cast("string").alias("filename"),
+            F.lit(None).cast("string").alias("file_url"),
         )
     )
     upd = first_rows_by(update_rows.where("in_batch"), "registry_id", ["ordinal"], ["pub_id"]).select(
@@ -75,9 +78,10 @@ def outbox_requests(
         F.lit("PUT").alias("method"),
         F.concat(F.lit("/records/"), F.col("registry_id").cast("string"), F.lit("/submit")).alias("path"),
         F.lit(None).cast("string").alias("filename"),
+        F.lit(None).cast("string").alias("file_url"),
     )
     media_first = first_rows_by(
-        media_rows, "registry_id", ["filename", "file_size", "pub_id"], ["pub_id", "filename", "media_id"]
+        media_rows, "registry_id", ["filename", "file_size", "pub_id"], ["pub_id", "filename", "media_id", "file_url"]
     )
     rid = F.col("registry_id").cast("string")
     media = media_first.select(
@@ -89,6 +93,7 @@ def outbox_requests(
             F.concat(F.lit("/media/"), rid, F.lit("/"), F.col("media_id").cast("string"))
         ).alias("path"),
         "filename",
+        "file_url",
     )
     new_meta = _finish(new_meta)
     accepted = (
@@ -96,7 +101,7 @@ def outbox_requests(
         .where(F.col("success") & F.col("body_registry_id").isNotNull())
         .select("request_key", "body_registry_id")
     )
-    new_files = first_rows_by(new_rows, "pub_id", ["ordinal"], ["filename"])
+    new_files = first_rows_by(new_rows, "pub_id", ["ordinal"], ["filename", "file_url"])
     new_media = (
         new_meta.join(accepted, "request_key")
         .select("pub_id", F.col("body_registry_id").alias("registry_id"))
@@ -108,11 +113,19 @@ def outbox_requests(
             F.lit("POST").alias("method"),
             F.concat(F.lit("/media/"), F.col("registry_id").cast("string")).alias("path"),
             "filename",
+            "file_url",
         )
     )
     return new_meta.unionByName(_finish(upd)).unionByName(_finish(media)).unionByName(_finish(new_media))
 
 
+def outbox_requests(
+    new_rows: DataFrame, update_rows: DataFrame, media_rows: DataFrame, latest: DataFrame
+) -> DataFrame:
+    """The outbox's published columns."""
+    return outbox_requests_full(new_rows, update_rows, media_rows, latest).select(*OUTBOX_COLUMNS)
+
+
 def pending_requests(outbox: DataFrame, responses: DataFrame) -> DataFrame:
     """Outbox requests with no stored reply at all; those are the only ones to (re)send."""
     return outbox.join(responses.select("request_key").distinct(), "request_key", "left_anti")

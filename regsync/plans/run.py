@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regsync.config import SyncConfig
 from regsync.operators import ledger_changes, replies
-from regsync.operators.outbox import outbox_requests
+from regsync.operators.outbox import OUTBOX_COLUMNS, outbox_requests_full
 from regsync.plans import flows
 from regsync.session import ensure_checkpoint_dir, new_run_dir
 from regsync.sources.ledger import pin_snapshot, snapshot_frame
@@ -73,7 +73,8 @@ class RunContext:
         return replies.latest_replies(self.tables.registry_response)
 
     def outbox(self) -> DataFrame:
-        return outbox_requests(self.new_rows, self.update_rows, self.media_rows, self.latest)
+        """Every request of the run, with the file URL media requests upload from."""
+        return outbox_requests_full(self.new_rows, self.update_rows, self.media_rows, self.latest)
 
     def write_outbox(self) -> DataFrame:
         """Write the outbox once; later steps read the written copy."""
@@ -81,6 +82,10 @@ class RunContext:
         self.outbox().write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    @staticmethod
+    def published(outbox: DataFrame) -> DataFrame:
+        return outbox.select(*OUTBOX_COLUMNS)
+
     def next_ledger(self, ledger: DataFrame) -> DataFrame:
         return ledger_changes.apply_responses(
             ledger, self.latest, self.new_rows, self.update_rows, self.media_rows, self.cfg
