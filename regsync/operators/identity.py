@@ -9,7 +9,7 @@ records alone never link to each other.  Components are found by min-label
 propagation over the bipartite graph: each round is two grouped minimums,
 which pre-aggregate per task and so tolerate a key held by a third of all
 rows.  Rounds run until no label changes; each round's labels are
-checkpointed to the shared folder to keep the lineage short.
+written to the shared folder to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from regsync.config import SyncConfig
 from regsync.functions.columns import match_key, repo_id_from_ark
 from regsync.operators.selection import repository_records
-from regsync.session import ensure_checkpoint_dir
+from regsync.session import materialise
 
 
 def _keys(kind: str, value: Column) -> Column:
@@ -58,10 +58,8 @@ def identity_edges(ledger: DataFrame, pub_record: DataFrame, cfg: SyncConfig) ->
 
 def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per node, the smallest starting label in its component (NULL where none)."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.checkpoint(eager=True)
+    edges = materialise(edges)
+    labels = materialise(nodes)
     while True:
         key_min = (
             edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
@@ -74,7 +72,8 @@ def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
                 F.col("reached").isNotNull()
                 & (F.col("label").isNull() | (F.col("reached") < F.col("label")))
             ).alias("_changed"),
-        ).checkpoint(eager=True)
+        )
+        updated = materialise(updated)
         if updated.where("_changed").limit(1).count() == 0:
             return updated.drop("_changed")
         labels = updated.drop("_changed")

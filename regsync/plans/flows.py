@@ -2,7 +2,7 @@
 
 All three take the run's pinned ledger snapshot, so they agree on what was
 submitted.  Nested lists are aggregated only for the candidate records: the
-candidate frame is checkpointed once to the shared checkpoint folder and its
+candidate frame is written once to the shared checkpoint folder and its
 keys narrow the person, grant and file tables before they are shuffled.
 """
 
@@ -29,7 +29,7 @@ from regsync.operators.selection import (
     latest_records,
     primary_files,
 )
-from regsync.session import ensure_checkpoint_dir
+from regsync.session import materialise
 from regsync.sources.tables import Tables
 
 NEW_KEY = ("pub_id", "record_id", "filename", "file_size")
@@ -45,9 +45,8 @@ def with_ordinal(rows: DataFrame, order: list[str], cfg: SyncConfig) -> DataFram
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing to the shared checkpoint folder (reused several times)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write the candidates once to the shared folder; they feed several aggregations."""
+    return materialise(df)
 
 
 def _restrict(df: DataFrame, pub_ids: DataFrame | None) -> DataFrame:

@@ -1,7 +1,7 @@
 """One run: a pinned ledger snapshot and the flows computed against it.
 
 Flows are computed lazily and at most once per run; the ones reused by
-several outputs are checkpointed to the shared folder.
+several outputs are written once to the run folder.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from regsync.config import SyncConfig
 from regsync.operators import ledger_changes, replies
 from regsync.operators.outbox import OUTBOX_COLUMNS, outbox_requests_full
 from regsync.plans import flows
-from regsync.session import ensure_checkpoint_dir, new_run_dir
+from regsync.session import materialise, new_run_dir
 from regsync.sources.ledger import pin_snapshot, snapshot_frame
 from regsync.sources.tables import Tables
 
@@ -45,28 +45,32 @@ class RunContext:
         snap = pin_snapshot(spark, tables.ledger, run_dir) if pin else snapshot_frame(tables.ledger)
         return cls(spark, tables, cfg, run_dir, snap, documents=lists)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a flow once to the run folder; later steps read the written copy."""
+        return materialise(df, f"{self.run_dir}/{name}")
 
     @cached_property
     def new_rows(self) -> DataFrame:
         """New submissions with candidate columns, lists, document (when on) and ordinal."""
         if self.documents:
-            return self._keep(flows.new_submissions_full(self.tables, self.cfg, self.snapshot))
-        cands = flows.new_submission_candidates(self.tables, self.cfg, self.snapshot)
-        return flows.with_ordinal(cands, flows.NEW_ORDER, self.cfg)
+            rows = flows.new_submissions_full(self.tables, self.cfg, self.snapshot)
+        else:
+            cands = flows.new_submission_candidates(self.tables, self.cfg, self.snapshot)
+            rows = flows.with_ordinal(cands, flows.NEW_ORDER, self.cfg)
+        return self._keep(rows, "new_rows")
 
     @cached_property
     def update_rows(self) -> DataFrame:
         if self.documents:
-            return self._keep(flows.metadata_updates_full(self.tables, self.cfg, self.snapshot))
-        cands = flows.metadata_update_candidates(self.tables, self.cfg, self.snapshot)
-        return flows.with_ordinal(cands, flows.UPDATE_ORDER, self.cfg)
+            rows = flows.metadata_updates_full(self.tables, self.cfg, self.snapshot)
+        else:
+            cands = flows.metadata_update_candidates(self.tables, self.cfg, self.snapshot)
+            rows = flows.with_ordinal(cands, flows.UPDATE_ORDER, self.cfg)
+        return self._keep(rows, "update_rows")
 
     @cached_property
     def media_rows(self) -> DataFrame:
-        return flows.media_updates(self.tables, self.cfg, self.snapshot)
+        return self._keep(flows.media_updates(self.tables, self.cfg, self.snapshot), "media_rows")
 
     @cached_property
     def latest(self) -> DataFrame:

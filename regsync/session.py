@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,3 +39,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's outputs below the shared folder."""
     return f"{shared_dir(spark)}/regsync/{label}/{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write a frame that several steps reuse and return it read back.
+
+    Unlike an eager ``checkpoint()``, which computes the plan once to count and
+    again to save, this computes it once.  The written copy lives in the
+    shared folder, so it survives lost executors, and its file sizes give
+    adaptive execution real statistics for the joins that follow.
+    """
+    spark = df.sparkSession
+    path = folder or new_run_dir(spark, "materialised")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

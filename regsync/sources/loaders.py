@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsync.functions.columns import url_basename
+from regsync.session import materialise
 from regsync.sources.schemas import CATALOG_JOIN_IDS, CATALOG_SCHEMAS, REGISTRY_COMMENT, REGISTRY_RECORD
 
 # ---------------------------------------------------------------- catalog
@@ -62,7 +63,7 @@ def _read_json_lines(spark: SparkSession, path: str, ddl: str) -> tuple[DataFram
     raw = spark.read.schema(ddl + ", _corrupt_record STRING").option(
         "columnNameOfCorruptRecord", "_corrupt_record"
     ).option("mode", "PERMISSIVE").json(path)
-    raw = raw.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else raw.cache()
+    raw = materialise(raw)
     good = raw.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
     bad = raw.where(F.col("_corrupt_record").isNotNull()).select(F.col("_corrupt_record").alias("line"))
     return good, bad
