@@ -52,6 +52,8 @@ def pin_snapshot(spark: SparkSession, ledger: DataFrame, run_dir: str, audit_csv
             pinned.write.mode("errorifexists")
             .option("header", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .option("dateFormat", "yyyy-MM-dd")
             .csv(f"{run_dir}/ledger_snapshot_csv")

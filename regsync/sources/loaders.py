@@ -98,6 +98,8 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", True)
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
