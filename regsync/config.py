@@ -57,7 +57,7 @@ class SyncConfig:
     count_submitted_from: dt.date = dt.date(2024, 6, 1)
     # Base document every submission is laid over: a JSON object text.
     template_json: str = '{"identifiers": [], "organizations": [], "persons": []}'
-    # compat=True reproduces the legacy job's quirks (offset "cap", RN "None").
+    # compat=True keeps older behaviour: the offset "cap" and RN "None" for a missing number.
     compat: bool = False
     honour_deleted: bool = True
     pub_ids: tuple[int, ...] | None = field(default=None)

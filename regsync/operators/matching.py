@@ -1,6 +1,6 @@
 """Matching catalog records against the ledger on any of several keys.
 
-The legacy queries join with ``ON a = x OR b = y OR c = z``.  An OR condition
+The natural statement is a join ``ON a = x OR b = y OR c = z``.  An OR condition
 cannot be planned as a hash or sort-merge join, so Spark falls back to a
 nested-loop join whose cost is the product of both sides.  Here every key is
 matched by its own equi-join and the results are combined:

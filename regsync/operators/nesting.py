@@ -1,7 +1,6 @@
 """Child collections of a submission: people, sponsors and supplemental files.
 
-The legacy queries build these with correlated ``FOR JSON`` subqueries, one
-per output row.  Here each is one aggregation over the child table, joined
+Written naively these are correlated subqueries, one per output row.  Here each is one aggregation over the child table, joined
 back by key.  Lists are ordered explicitly (``array_sort`` over a struct led
 by the ordering fields), because ``collect_list`` alone has no defined order.
 

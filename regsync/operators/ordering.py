@@ -45,8 +45,8 @@ def with_global_ordinal(df: DataFrame, order_by: Sequence[str | Column], name: s
 def capped_batch(rows: DataFrame, kind: str, cfg) -> DataFrame:
     """The batch actually sent from a flow's rows (which carry ``ordinal``).
 
-    Normally the first ``batch_size`` rows.  With ``cfg.compat`` the legacy
-    behaviour is kept: past the limit it drops the first ``batch_size`` rows
+    Normally the first ``batch_size`` rows.  With ``cfg.compat`` the older
+    offset behaviour is kept: past the limit it drops the first ``batch_size`` rows
     and sends the rest.  The row count joins in as a one-row frame, so no
     action runs on the driver.
     """

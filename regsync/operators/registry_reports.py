@@ -1,7 +1,7 @@
 """Reports over the registry export: issues, links, URL sets, audit and comment lines.
 
-Each per-record lookup of the legacy tools (one request per record) is a join
-against the registry export here.  Exports page with overlap, so exact
+A per-record lookup (one request per record) is a join against the registry
+export here.  Exports page with overlap, so exact
 repeated rows are removed first.
 """
 

@@ -1,7 +1,7 @@
 """Reference SQL kept beside the code it checks.
 
 Each ``<name>.sql`` file states, in plain SQL over the input tables (OR joins
-and correlated subqueries as the legacy job wrote them), what the query of
+and correlated subqueries, the plain statement of each rule), what the query of
 that name returns with default parameters.  Tests run it on DuckDB and
 compare with the Spark job.
 """
