@@ -107,23 +107,6 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- media files
 
 
-def _read_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.fs as pafs
-
-    for batch in batches:
-        contents = []
-        for uri in batch["store_path"]:
-            if uri is None:
-                contents.append(None)
-                continue
-            fs, inner = pafs.FileSystem.from_uri(uri if "://" in uri else uri.replace("file:", "file://", 1))
-            with fs.open_input_stream(inner) as f:
-                contents.append(f.read())
-        out = batch.drop(columns=["store_path"])
-        out["content"] = contents
-        yield out
-
-
 def attach_media(requests: DataFrame, store_dir: str, partitions: int) -> DataFrame:
     """Pair each media request with the bytes of its file; a missing file is a failure row.
 
@@ -134,6 +117,24 @@ def attach_media(requests: DataFrame, store_dir: str, partitions: int) -> DataFr
     column); the listing is joined to the requests by exact basename, and only
     matched files are read, in parallel tasks.
     """
+    def read_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Defined inside the job so it is shipped to the workers by value.
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            contents = []
+            for uri in batch["store_path"]:
+                if uri is None:
+                    contents.append(None)
+                    continue
+                target = uri if "://" in uri else uri.replace("file:", "file://", 1)
+                fs, inner = pafs.FileSystem.from_uri(target)
+                with fs.open_input_stream(inner) as f:
+                    contents.append(f.read())
+            out = batch.drop(columns=["store_path"])
+            out["content"] = contents
+            yield out
+
     spark = requests.sparkSession
     listing = (
         spark.read.format("binaryFile")
@@ -145,7 +146,7 @@ def attach_media(requests: DataFrame, store_dir: str, partitions: int) -> DataFr
     )
     paired = media.join(listing, "upload_name", "left").dropDuplicates(["request_key"])
     with_bytes = paired.repartition(partitions, "request_key").mapInPandas(
-        _read_bytes, "upload_name string, request_key string, content binary"
+        read_bytes, "upload_name string, request_key string, content binary"
     )
     return with_bytes.select(
         "request_key", "upload_name", "content", F.col("content").isNull().alias("missing")
