@@ -61,7 +61,7 @@ class LanguageModel:
         codes, bounds = subwords(block)
         full = np.flatnonzero(np.diff(bounds))
         out = np.zeros((len(block), len(self.languages)))
-        if len(full):
+        if len(full) and self.languages:
             table = np.vstack([self.weights, np.zeros(len(self.languages), np.float32)])
             total = np.zeros((len(full), len(self.languages)))
             for c in codes:
