@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from regsync.llm.words import ALNUM, WordHasher, Words, mix, text_blocks
 
 BACKOFF = 0.4
-SLOTS = 1 << 21
+SLOTS = 1 << 20
 #: Pairs seen at least so often, or in this share of all places, are frequent.
 FREQUENT, FREQUENT_SHARE = 4096, 2.0**-20
 #: A task reports a pair as possibly frequent from so many places on.
