@@ -32,6 +32,10 @@ BANDS, ROWS = 80, 8
 REGISTERS = BANDS * ROWS
 #: So many registers are kept for the estimate.
 ESTIMATE_FROM = 128
+#: Size of the table of hashed ids that picks texts; other texts that share a slot do no harm.
+ID_SLOTS = 1 << 22
+#: Bounds of the blocks in which members of one band are compared.
+BLOCK_SHINGLES, BLOCK_MEMBERS = 1_000_000, 1_500
 #: Scale of the registers: neighbouring values stand for minima that differ by 0.1 %.
 SCALE = 1.001
 RATE = 20.0
@@ -129,19 +133,28 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``id`` and all shingle hashes of each document."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """``id`` and all shingle hashes of the documents whose ``id`` is in ``wanted``, and of a few others.
+
+    Texts are picked where they are read, by a table of hashed ids of fixed
+    size, so they are never shuffled.
+    """
+    slot = F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(ID_SLOTS)).alias("slot")
+    table = np.zeros(ID_SLOTS, bool)
+    table[wanted.select(slot).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(SPACED)
+        hasher, table = WordHasher(SPACED), np.unpackbits(shared.value).astype(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(table[np.asarray(batch.column("slot"))]))
             for block in text_blocks(batch.column("text")):
                 hashes, bounds = shingle_sets(hasher, block, shingle_words)
                 sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
-                ids = batch.column("doc_id").slice(block.first, len(block))
-                yield pa.record_batch([ids, sets], ["id", "hashes"])
+                yield pa.record_batch([batch.column("id").slice(block.first, len(block)), sets], ["id", "hashes"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, hashes array<long>")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
+    return texts.select("id", "text", slot).mapInArrow(run, "id long, hashes array<long>")
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
@@ -169,8 +182,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame
 def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """The pairs whose full sets have at least ``percent`` per cent of their union in common."""
     pairs = materialise(_likely(pairs, classes, percent / 100).distinct())
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialise(_full_sets(docs.join(needed, "doc_id", "left_semi"), shingle_words))
+    sets = materialise(_full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), shingle_words))
     shared = F.size(F.array_intersect("left", "right"))
     return (
         pairs.join(sets.toDF("a", "left"), "a")
@@ -180,6 +192,64 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percent: i
     )
 
 
+def links_within(roots: np.ndarray, sets: list[np.ndarray], other: np.ndarray, percent: int) -> np.ndarray:
+    """Index pairs of sets with different roots, and different ``other`` if that differs at all, that are similar enough."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles that several sets hold can be shared.
+    number = np.cumsum(count > 1) - 1
+    owner, column = owner[count[column] > 1], number[column[count[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int((count > 1).sum()), 2048):
+        own = slice(*np.searchsorted(column, [first, first + 2048]))
+        part = np.zeros((len(sets), 2048), np.float32)
+        part[owner[own], column[own] - first] = 1
+        shared += part @ part.T
+    union = sizes[:, None] + sizes[None, :] - shared
+    fits = (100 * shared >= percent * union) & (roots[:, None] != roots[None, :])
+    if other.min() != other.max():
+        fits &= other[:, None] != other[None, :]
+    return np.argwhere(np.triu(fits, 1))
+
+
+def _links_across(rooted: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """All links between different components within a band.
+
+    ``rooted`` has ``band``, ``id``, ``root`` and ``n_shingles``.  Members of a
+    band are compared in blocks of bounded size, each block with itself and
+    each other one, on their full sets.  Only links leave a task, not pairs.
+    """
+    sizes = rooted.groupBy("band").agg(
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_MEMBERS)).cast("int").alias("blocks")
+    )
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (
+        rooted.join(sizes, "band")
+        .select("band", "id", "root", block.alias("block"), meets.alias("with"))
+        .select("band", "id", "root", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+    )
+    sets = materialise(_full_sets(docs, rooted.select("id"), shingle_words))
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        hashes = group.column("hashes").combine_chunks()
+        values, bounds = np.asarray(hashes.flatten()), np.concatenate([[0], np.cumsum(hashes.value_lengths())])
+        found = links_within(
+            np.asarray(group.column("root")),
+            [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
+            np.asarray(group.column("block")),
+            percent,
+        )
+        ids = np.asarray(group.column("id"))
+        return pa.table({"a": ids[found].min(1, initial=1 << 62), "b": ids[found].max(1, initial=-(1 << 62))})
+
+    return dealt.join(sets, "id").groupBy("band", "low", "high").applyInArrow(run, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` per cent.
 
@@ -217,9 +287,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5)
     )
     mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
     rooted = materialise(rooted.join(mixed.where("low != high and n > 2").select("band"), "band"))
-    left = rooted.where("id != leader").select("band", F.col("id").alias("a"), F.col("root").alias("root_a"))
-    across = left.join(left.toDF("band", "b", "root_b"), "band").where("root_a != root_b and a < b")
-    more = _confirmed(across.select("a", "b").distinct(), docs, classes, percent, shingle_words)
+    more = _links_across(rooted.join(classes.select("id", "n_shingles"), "id"), docs, percent, shingle_words)
     roots = connected_components(links.union(more))
 
     component = classes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
