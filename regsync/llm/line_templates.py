@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regsync.session import materialise
+
 #: First words that lines of one template share in any case.
 LEADING = 2
 #: Shorter lines are left alone, and lines from ``VARIED`` words on may vary in one quarter.
@@ -50,7 +52,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
         {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "_text": F.xxhash64("text")}
     )
     lines = docs.select("_id", "_text", F.posexplode(F.split("text", "\n")).alias("_line", "line"))
-    keyed = lines.select("_id", "_text", "_line", F.explode(template_keys(F.col("line"))).alias("key"))
+    # Written once, as both the first places and the join with them read all keys.
+    keyed = materialise(lines.select("_id", "_text", "_line", F.explode(template_keys(F.col("line"))).alias("key")))
     first = (
         keyed.groupBy("key")
         .agg(F.min("_id").alias("first"), F.min_by("_text", "_id").alias("text"), F.max("_id").alias("last"))
