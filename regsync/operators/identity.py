@@ -5,11 +5,8 @@ repository id or work id, and ledger rows by a shared registry id.  Instead of
 materialising node-to-node edges (a key shared by many rows would emit all
 pairs), every node links to its key values: a bipartite graph with one edge
 per (node, key).  Key values that no ledger row carries are dropped, since
-records alone never link to each other.  Components are found by min-label
-propagation over the bipartite graph: each round is two grouped minimums,
-which pre-aggregate per task and so tolerate a key held by a third of all
-rows.  Rounds run until no label changes; each round's labels are
-written to the shared folder to keep the lineage short.
+records alone never link to each other, and so are those of ledger rows that
+no record carries, but for registry ids.
 """
 
 from __future__ import annotations
@@ -19,6 +16,7 @@ from pyspark.sql import functions as F
 
 from regsync.config import SyncConfig
 from regsync.functions.columns import match_key, repo_id_from_ark
+from regsync.operators.components import connected_components
 from regsync.operators.selection import repository_records
 from regsync.session import materialise
 
@@ -50,6 +48,11 @@ def identity_edges(ledger: DataFrame, pub_record: DataFrame, cfg: SyncConfig) ->
     )
     led_edges = led.select("node", F.explode("keys").alias("key")).where(F.col("key").isNotNull())
     rec_edges = recs.select("node", F.explode("keys").alias("key")).where(F.col("key").isNotNull())
+    # Submissions are the same work through a record's key or one registry id, not through a value no record has.
+    shared = F.col("key").startswith("reg:")
+    led_edges = led_edges.where(shared).unionByName(
+        led_edges.where(~shared).join(rec_edges.select("key").distinct(), "key", "left_semi")
+    )
     rec_edges = rec_edges.join(led_edges.select("key").distinct(), "key", "left_semi")
     edges = led_edges.unionByName(rec_edges).distinct()
     nodes = led.select("node", "label").unionByName(recs.select("node", "label")).distinct()
@@ -58,25 +61,11 @@ def identity_edges(ledger: DataFrame, pub_record: DataFrame, cfg: SyncConfig) ->
 
 def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per node, the smallest starting label in its component (NULL where none)."""
-    edges = materialise(edges)
-    labels = materialise(nodes)
-    while True:
-        key_min = (
-            edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        )
-        reached = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("reached"))
-        updated = labels.join(reached, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.col("reached")).alias("label"),
-            (
-                F.col("reached").isNotNull()
-                & (F.col("label").isNull() | (F.col("reached") < F.col("label")))
-            ).alias("_changed"),
-        )
-        updated = materialise(updated)
-        if updated.where("_changed").limit(1).count() == 0:
-            return updated.drop("_changed")
-        labels = updated.drop("_changed")
+    # Key values are nodes too; the mark keeps them apart from rows.
+    roots = connected_components(edges.select(F.col("node").alias("a"), F.concat(F.lit("key "), "key").alias("b")))
+    rooted = materialise(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    lowest = rooted.groupBy("root").agg(F.min("label").alias("lowest"))
+    return rooted.join(lowest, "root").select("node", F.col("lowest").alias("label"))
 
 
 def submission_identity_groups(ledger: DataFrame, pub_record: DataFrame, cfg: SyncConfig) -> DataFrame:

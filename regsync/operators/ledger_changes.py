@@ -223,8 +223,9 @@ def apply_responses(
         pick(m, "new_ark", "ark"),
         pick(m, "new_repo_id", "repo_id"),
         pick(m, "new_modified_when", "modified_when"),
-        pick(md, "new_filename", "filename"),
-        pick(md, "new_size", "size"),
+        # A reply whose request is no longer known says nothing about the file.
+        F.coalesce(F.when(md, F.col("new_filename")), F.col("filename")).alias("filename"),
+        F.coalesce(F.when(md, F.col("new_size")), F.col("size")).alias("size"),
         pick(md, "new_code", "media_response_code"),
         pick(md, "new_media_id", "media_id"),
         pick(md, "new_media_file_id", "media_file_id"),

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regsync.session import materialise
+
 
 def with_global_ordinal(df: DataFrame, order_by: Sequence[str | Column], name: str = "ordinal") -> DataFrame:
     """Add ``name``: 0-based position of each row in the total order ``order_by``.
@@ -20,11 +22,13 @@ def with_global_ordinal(df: DataFrame, order_by: Sequence[str | Column], name: s
     The order must be total over the rows (ties get an arbitrary but distinct
     position).  Range partitioning puts equal keys in one partition and keeps
     partitions in key order, so partition offsets are running sums of counts.
+    The partitioned rows are written once: partitioning again, for the counts,
+    would draw other boundaries.  Number rows before wide columns are joined.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(parts, *cols).withColumn("_part", F.spark_partition_id())
+    ranged = materialise(df.repartitionByRange(parts, *cols).withColumn("_part", F.spark_partition_id()))
     in_part = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)) - 1
     )

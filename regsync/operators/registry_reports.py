@@ -17,17 +17,19 @@ PROBLEM_UNRELEASED = "SV Status"
 PROBLEM_HIDDEN = "Hidden"
 
 
-def site_records(registry_record: DataFrame, cfg: SyncConfig, submitted_from=None) -> DataFrame:
-    """The site's records first submitted on or after a date; exact repeats once."""
+def site_records(
+    registry_record: DataFrame, cfg: SyncConfig, submitted_from=None, columns: tuple[str, ...] = ("*",)
+) -> DataFrame:
+    """The site's records first submitted on or after a date; repeats in the given columns once."""
     since = submitted_from or cfg.issues_submitted_from
     return registry_record.where(
         (F.col("site_ownership_code") == cfg.site_code) & (F.col("date_first_submitted") >= F.lit(since))
-    ).distinct()
+    ).select(*columns).distinct()
 
 
 def issue_union(registry_record: DataFrame, cfg: SyncConfig) -> DataFrame:
     """Unreleased ('SV') then hidden records, each labelled; a record in both appears twice."""
-    recs = site_records(registry_record, cfg).select("registry_id", "workflow_status", "hidden_flag")
+    recs = site_records(registry_record, cfg, columns=("registry_id", "workflow_status", "hidden_flag"))
     sv = recs.where(F.col("workflow_status") == "SV").withColumn("problem", F.lit(PROBLEM_UNRELEASED))
     hidden = recs.where(F.col("hidden_flag")).withColumn("problem", F.lit(PROBLEM_HIDDEN))
     return (
@@ -54,7 +56,7 @@ def registry_issue_counts(registry_record: DataFrame, cfg: SyncConfig) -> DataFr
 
 def registry_submission_count(registry_record: DataFrame, cfg: SyncConfig) -> DataFrame:
     """Distinct site records first submitted on or after the count date."""
-    recs = site_records(registry_record, cfg, cfg.count_submitted_from)
+    recs = site_records(registry_record, cfg, cfg.count_submitted_from, ("registry_id",))
     return recs.agg(F.count_distinct("registry_id").cast("bigint").alias("total"))
 
 

@@ -49,7 +49,10 @@ def _materialise(df: DataFrame) -> DataFrame:
     return materialise(df)
 
 
-def _restrict(df: DataFrame, pub_ids: DataFrame | None) -> DataFrame:
+def _restrict(df: DataFrame, pub_ids: DataFrame | None, cfg: SyncConfig) -> DataFrame:
+    """Keep the listed works only; a list in the settings and one given as a table both narrow."""
+    if cfg.pub_ids is not None:
+        df = df.where(F.col("pub_id").isin(list(cfg.pub_ids)))
     if pub_ids is None:
         return df
     return df.join(pub_ids.select("pub_id").distinct(), "pub_id", "left_semi")
@@ -85,8 +88,7 @@ def new_submissions_full(
     cands = new_submission_candidates(t, cfg, ledger)
     if materialise:
         cands = _materialise(cands)
-    full = attach_lists(t, cfg, cands).withColumn("document", document(cfg))
-    return with_ordinal(full, NEW_ORDER, cfg)
+    return attach_lists(t, cfg, with_ordinal(cands, NEW_ORDER, cfg)).withColumn("document", document(cfg))
 
 
 def new_submissions(t: Tables, cfg: SyncConfig, ledger: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def metadata_update_candidates(
         .where(truncate_to_millis("record_modified_when") > F.col("_ledger_time"))
         .drop("_ledger_time")
     )
-    changed = _restrict(changed, pub_ids)
+    changed = _restrict(changed, pub_ids, cfg)
     return candidate_rows(changed, cfg, None, keep=("registry_id",)).distinct()
 
 
@@ -144,8 +146,7 @@ def metadata_updates_full(
     cands = metadata_update_candidates(t, cfg, ledger, pub_ids)
     if materialise:
         cands = _materialise(cands)
-    full = attach_lists(t, cfg, cands).withColumn("document", document(cfg))
-    return with_ordinal(full, UPDATE_ORDER, cfg)
+    return attach_lists(t, cfg, with_ordinal(cands, UPDATE_ORDER, cfg)).withColumn("document", document(cfg))
 
 
 def metadata_updates(
@@ -222,7 +223,7 @@ def media_updates(
     out = works.join(files, "record_id").join(pairs, "record_id").join(led, "registry_id").where(wanted)
     if cfg.honour_deleted:
         out = out.where(~F.coalesce(F.col("media_deleted"), F.lit(False)))
-    out = _restrict(out, pub_ids)
+    out = _restrict(out, pub_ids, cfg)
     repo = F.col("repo_id")
     out = out.withColumn(
         "file_url", concat_text(F.lit(cfg.file_url_prefix), repo, F.lit("/"), repo, F.lit(".pdf"))

@@ -32,12 +32,12 @@ from regsync.functions.columns import truncate_to_millis
 
 
 def table_stream(spark: SparkSession, table_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table (``<name>*.parquet`` below ``table_dir``)."""
+    """Stream the Parquet files of one table: ``<name>.parquet``, a file or a folder of files."""
+    # A stream takes a plain path for a folder; a pattern, here of one name only, may match either.
     return (
         spark.readStream.schema(ALL_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(table_dir)
+        .parquet(f"{table_dir.rstrip('/')}/{name}.parque[t]")
     )
 
 

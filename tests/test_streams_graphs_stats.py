@@ -61,9 +61,13 @@ def test_identity_groups_equal_union_find(spark, sf001):
             by_key[("repo", r.ark[11:].lower())].append(node)
         by_key[("pub", r.pub_id)].append(node)
         by_key[("reg", r.registry_id)].append(node)
-    for nodes in by_key.values():
-        for n in nodes[1:]:
-            union(nodes[0], n)
+    held = {("doi", None if r.doi is None else r.doi.rstrip(" ").lower()) for r in records}
+    held |= {("repo", None if r.repo_id is None else r.repo_id.lower()) for r in records}
+    held |= {("pub", r.pub_id) for r in records}
+    for key, nodes in by_key.items():
+        if key[0] == "reg" or key in held:
+            for n in nodes[1:]:
+                union(nodes[0], n)
     for r in records:
         node = ("R", r.record_id)
         for key in (
