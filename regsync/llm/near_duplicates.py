@@ -268,7 +268,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5)
         .agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "registers", "bands")))
     )
     # Both the leaders and the join with them read this one exchange.
-    members = classes.select("id", F.explode("bands").alias("band")).repartition("band")
+    members = classes.select("id", "n_shingles", F.explode("bands").alias("band")).repartition("band")
     leaders = (
         members.groupBy("band")
         .agg(F.min(F.struct(F.xxhash64("id", "band"), "id")).alias("first"), F.count("*").alias("n"))
@@ -287,7 +287,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5)
     )
     mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
     rooted = materialise(rooted.join(mixed.where("low != high and n > 2").select("band"), "band"))
-    more = _links_across(rooted.join(classes.select("id", "n_shingles"), "id"), docs, percent, shingle_words)
+    more = _links_across(rooted, docs, percent, shingle_words)
     roots = connected_components(links.union(more))
 
     component = classes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
