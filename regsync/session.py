@@ -47,9 +47,10 @@ def materialise(df: DataFrame, folder: str | None = None) -> DataFrame:
     Unlike an eager ``checkpoint()``, which computes the plan once to count and
     again to save, this computes it once.  The written copy lives in the
     shared folder, so it survives lost executors, and its file sizes give
-    adaptive execution real statistics for the joins that follow.
+    adaptive execution real statistics for the joins that follow.  Zstandard
+    keeps it small, as such copies take up most of a run's disk.
     """
     spark = df.sparkSession
     path = folder or new_run_dir(spark, "materialised")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
