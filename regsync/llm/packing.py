@@ -177,7 +177,8 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
 
     ``pieces`` needs ``length`` between 1 and ``window``.  In a sequence,
     pieces follow each other without gaps from 0, and at most ``window`` ids
-    lie in it.  The pieces are written once, so that ranks stay what they are.
+    lie in it.  The pieces are written once, so that ranks stay what they are,
+    and places are worked out without their other columns, such as the ids.
     """
     spark = pieces.sparkSession
     cell = -(-window // CELLS)
@@ -188,7 +189,7 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     )
     # A row's number holds its task in the upper bits: ranks are counted within tasks, then across them.
     task = F.shiftright("_row", 33)
-    ranked = pieces.withColumn("_task", task)
+    ranked = pieces.select("_row", "_cells", "length", task.alias("_task"))
     own = Window.partitionBy("_task", "_cells").orderBy("_row")
     sums = Window.partitionBy("_cells").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     per_task = ranked.groupBy("_task", "_cells").count()
@@ -216,6 +217,5 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
         .withColumn("sequence_id", F.expr("_run.first + (_rank - _run.low) div _run.every"))
     )
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_row").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0)).cast("long")).drop(
-        "_cells", "_row", "_task", "_before", "_rank", "_runs", "_run"
-    )
+    offset = F.coalesce(F.sum("length").over(inside), F.lit(0)).cast("long").alias("offset")
+    return pieces.join(placed.select("_row", "sequence_id", offset), "_row").drop("_row", "_cells")
