@@ -31,6 +31,7 @@ class SyncConfig:
     lookback_late_years / lookback_early_years: the cutoff is 1 October of
         year(as_of) minus the first number from October on, minus the second
         before October.
+    batch_size / person_limit: None sends every row, or lists every person.
     """
 
     as_of: dt.datetime = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -41,8 +42,8 @@ class SyncConfig:
     affiliation_pattern: str = "kxl"
     repository_source: str = "campusrepo"
     registry_floor: int = 2568336
-    batch_size: int = 200
-    person_limit: int = 500
+    batch_size: int | None = 200
+    person_limit: int | None = 500
     # Report numbers worth reporting contain one of these (upper-cased test).
     report_number_markers: tuple[str, ...] = ("KXL", "KXNL")
     report_number_prefix: str = "KXNL-"

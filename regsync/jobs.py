@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from regsync.config import DEFAULT, SyncConfig
 from regsync.operators import audits, ledger_changes, nesting, payload, registry_reports, replies, selection
+from regsync.operators.ledger_rebuild import rebuild_ledger
+from regsync.operators.lookalikes import lookalike_works as find_lookalikes
 from regsync.operators.matching import drop_submitted
 from regsync.operators.outbox import pending_requests
+from regsync.operators.work_status import work_status as status_of_works
 from regsync.plans import flows
+from regsync.plans.next_run import next_run_requests as requests_of_next_run
 from regsync.plans.run import RunContext
-from regsync.session import new_run_dir
+from regsync.session import materialise, new_run_dir
 from regsync.sources import sinks
 from regsync.sources.ledger import ledger_load as load_ledger
 from regsync.sources.ledger import null_cleanup, pin_snapshot, snapshot_frame, snapshot_view
@@ -299,6 +303,19 @@ def dual_flow_works(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAU
     return audits.dual_flow_works(run.new_rows, run.update_rows)
 
 
+def next_run_requests(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """What the run after the last one must send, failed requests included."""
+    return requests_of_next_run(spark, _tables(spark, table_dir), cfg)
+
+
+def ledger_rebuild(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """Rebuild a lost ledger from the registry's export and write it as a new version."""
+    t = _tables(spark, table_dir)
+    return materialise(
+        rebuild_ledger(t.registry_record, t.pub_record, cfg), f"{new_run_dir(spark, 'ledger_rebuild')}/ledger"
+    )
+
+
 def targeted_updates(spark: SparkSession, table_dir: str, pub_ids: DataFrame, cfg: SyncConfig = DEFAULT) -> DataFrame:
     """Both update flows narrowed to the works listed in ``pub_ids`` (a one-column table)."""
     t = _tables(spark, table_dir)
@@ -396,6 +413,16 @@ def registry_ledger_reconciliation(spark: SparkSession, table_dir: str, cfg: Syn
     return audits.registry_ledger_reconciliation(t.ledger, t.registry_record)
 
 
+def work_status(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, table_dir)
+    return status_of_works(t, cfg, load_ledger(t.ledger))
+
+
+def lookalike_works(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    t = _tables(spark, table_dir)
+    return find_lookalikes(t.publication, t.ledger)
+
+
 def submission_coverage(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
     t = _tables(spark, table_dir)
     return audits.submission_coverage(t, cfg, load_ledger(t.ledger))

@@ -45,14 +45,22 @@ def ledger_key(name: str) -> Column:
 
 
 def drop_submitted(rows: DataFrame, ledger: DataFrame, keys: Sequence[str] = (KEY_DOI, KEY_REPO_ID)) -> DataFrame:
-    """Rows whose record matches no ledger row on any of ``keys``."""
+    """Rows whose record matches no ledger row on any of ``keys``.
+
+    Records without a key can't match on it; a second join column spreads them
+    over all tasks.
+    """
     out = rows
     for name in keys:
-        known = ledger.select(ledger_key(name).alias("_match_key")).where(F.col("_match_key").isNotNull())
+        known = ledger.select(ledger_key(name).alias("_match_key"), F.lit(0).cast("bigint").alias("_spread")).where(
+            F.col("_match_key").isNotNull()
+        )
+        key = record_key(name)
         out = (
-            out.withColumn("_match_key", record_key(name))
-            .join(known, "_match_key", "left_anti")
-            .drop("_match_key")
+            out.withColumn("_match_key", key)
+            .withColumn("_spread", F.when(key.isNull(), F.xxhash64("pub_id")).otherwise(F.lit(0)))
+            .join(known.distinct(), ["_match_key", "_spread"], "left_anti")
+            .drop("_match_key", "_spread")
         )
     return out
 

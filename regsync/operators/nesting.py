@@ -39,7 +39,9 @@ def author_lists(record_person: DataFrame, cfg: SyncConfig, only: DataFrame | No
     The index limit is applied before the shuffle; it also bounds the size of
     the largest list (a collaboration record can list thousands of people).
     """
-    people = _narrow(record_person, "record_id", only).where(F.col("idx") < F.lit(cfg.person_limit))
+    people = _narrow(record_person, "record_id", only)
+    if cfg.person_limit is not None:
+        people = people.where(F.col("idx") < cfg.person_limit)
     entry = F.struct(
         *[F.col(c) for c in AUTHOR_FIELDS],
         person_type("property").alias("type"),

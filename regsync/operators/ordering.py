@@ -55,7 +55,9 @@ def capped_batch(rows: DataFrame, kind: str, cfg) -> DataFrame:
     action runs on the driver.
     """
     size = F.lit(cfg.batch_size)
-    if cfg.compat:
+    if cfg.batch_size is None:
+        picked, position = rows, F.col("ordinal")
+    elif cfg.compat:
         total = rows.agg(F.count(F.lit(1)).alias("_total"))
         over = F.col("_total") > size
         picked = rows.crossJoin(F.broadcast(total)).where(~over | (F.col("ordinal") >= size))

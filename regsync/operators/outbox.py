@@ -136,6 +136,9 @@ REPLY_SCHEMA = (
     "body string, received_at timestamp_ntz"
 )
 
+# Status of a request whose call raised an error, above all that a registry sends.
+FAILED_CALL = 599
+
 Sender = Callable[[dict], tuple[int, str]]
 
 
@@ -144,14 +147,19 @@ def deliver(requests: DataFrame, send: Sender, partitions: int) -> DataFrame:
 
     ``send`` receives the request as a dict (plus any extra columns, such as a
     document or file bytes) and returns (status, body).  It is the caller's
-    client: authentication, rate limits and retries live there.
+    client: authentication, rate limits and retries live there.  A call that
+    raises becomes a reply with status 599 and the error as its body, so one
+    bad request neither stops nor repeats the others of its task.
     """
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for req in batch.to_dict("records"):
-                status, body = send(req)
+                try:
+                    status, body = send(req)
+                except Exception as error:
+                    status, body = FAILED_CALL, f"{type(error).__name__}: {error}"
                 out.append(
                     {
                         "request_key": req["request_key"],

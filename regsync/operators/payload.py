@@ -12,6 +12,7 @@ variant ``null``, an absent key carries SQL NULL and is dropped with
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -158,9 +159,21 @@ def _typed_literal(value, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps({"v": value})), f"struct<v:{ddl}>")["v"]
 
 
-def identifiers(cfg: SyncConfig) -> Column:
-    """Template identifiers, then the ark, the public URL and the lab report number."""
-    template = _typed_literal(_template(cfg).get("identifiers", []), IDENTIFIER_TYPE)
+def _json_literal(value) -> Column:
+    """Any JSON value of the template as a variant."""
+    return F.parse_json(F.lit(json.dumps(value)))
+
+
+def _after_template(template: dict, key: str, items: Column, to_variant: Callable[[Column], Column]) -> Column:
+    """The template's entries of a list with all their fields, then the record's own."""
+    given = [_json_literal(entry) for entry in template.get(key) or []]
+    if not given:
+        return to_variant(items)
+    return F.concat(F.array(*given), F.transform(items, to_variant)).cast("variant")
+
+
+def own_identifiers(cfg: SyncConfig) -> Column:
+    """The ark, the public URL and the lab report number."""
     base = F.array(
         F.struct(F.lit("OTHER_ID").alias("type"), F.col("ark").alias("value")),
         F.struct(F.lit("OTHER_ID").alias("type"), F.col("public_url").alias("value")),
@@ -172,7 +185,13 @@ def identifiers(cfg: SyncConfig) -> Column:
     else:
         missing = F.array().cast(IDENTIFIER_TYPE)
     tail = F.when(rn.isNotNull(), F.array(rn_entry)).otherwise(missing)
-    return F.concat(F.coalesce(template, F.array().cast(IDENTIFIER_TYPE)), base, tail).cast(IDENTIFIER_TYPE)
+    return F.concat(base, tail).cast(IDENTIFIER_TYPE)
+
+
+def identifiers(cfg: SyncConfig) -> Column:
+    """Template identifiers (type and value), then the candidate's own."""
+    template = _typed_literal(_template(cfg).get("identifiers", []), IDENTIFIER_TYPE)
+    return F.concat(F.coalesce(template, F.array().cast(IDENTIFIER_TYPE)), own_identifiers(cfg))
 
 
 def submission_identifiers(cands: DataFrame, cfg: SyncConfig) -> DataFrame:
@@ -208,7 +227,7 @@ def document(cfg: SyncConfig) -> Column:
     }
     for key, value in template.items():
         if key not in computed:
-            entries.append((key, F.parse_json(F.lit(json.dumps(value)))))
+            entries.append((key, _json_literal(value)))
     entries += [
         ("product_type", F.when(pt.isNotNull(), _present(pt))),
         ("journal_type", F.when(is_ja, _present(F.lit("AM")))),
@@ -229,16 +248,14 @@ def document(cfg: SyncConfig) -> Column:
         ("product_size", _present(F.col("file_size"))),
         ("doi", _optional(F.col("doi"))),
         ("description", _optional(F.col("abstract"))),
-        ("identifiers", F.to_variant_object(identifiers(cfg))),
+        ("identifiers", _after_template(template, "identifiers", own_identifiers(cfg), F.to_variant_object)),
     ]
-    persons_t = _typed_literal(template.get("persons", []), PERSON_TYPE)
-    orgs_t = _typed_literal(template.get("organizations", []), ORG_TYPE)
-    persons = F.concat(
-        F.coalesce(persons_t, F.array().cast(PERSON_TYPE)),
-        F.coalesce(F.col("persons"), F.array().cast(PERSON_TYPE)),
-    )
+    # What the record leaves open keeps the template's value.
+    entries = [
+        (key, F.coalesce(value, _json_literal(template[key])) if key in template else value) for key, value in entries
+    ]
+    persons = F.coalesce(F.col("persons"), F.array().cast(PERSON_TYPE))
     orgs = F.concat(
-        F.coalesce(orgs_t, F.array().cast(ORG_TYPE)),
         F.coalesce(F.col("organizations"), F.array().cast(ORG_TYPE)),
         F.coalesce(
             F.transform("sponsors", lambda e: F.struct(e["name"].alias("name"), e["type"].alias("type"))),
@@ -246,8 +263,8 @@ def document(cfg: SyncConfig) -> Column:
         ),
     )
     # People drop their NULL fields; organisations keep them.
-    entries.append(("persons", F.parse_json(F.to_json(persons))))
-    entries.append(("organizations", F.to_variant_object(orgs)))
+    entries.append(("persons", _after_template(template, "persons", persons, lambda e: F.parse_json(F.to_json(e)))))
+    entries.append(("organizations", _after_template(template, "organizations", orgs, F.to_variant_object)))
     doc = F.map_from_arrays(
         F.array(*[F.lit(k) for k, _ in entries]), F.array(*[v for _, v in entries])
     )

@@ -77,10 +77,14 @@ def route_media_outcomes(media: DataFrame) -> DataFrame:
 
 
 def replies_with_success(latest: DataFrame) -> DataFrame:
-    """Latest replies with the success flag of their stage."""
-    meta = parse_metadata_replies(latest).select("request_key", "success")
-    media = parse_media_replies(latest).select("request_key", "success")
-    return latest.join(meta.unionByName(media), "request_key", "left")
+    """Latest replies with the success flag of their stage; a media body must also be JSON."""
+    accepted = F.col("status") < 300
+    return latest.withColumn(
+        "success",
+        F.when(F.col("stage").isin(*METADATA_STAGES), accepted).when(
+            F.col("stage").isin(*MEDIA_STAGES), F.try_parse_json("body").isNotNull() & accepted
+        ),
+    )
 
 
 def run_summary(latest: DataFrame) -> DataFrame:

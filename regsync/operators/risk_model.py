@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from regsync.config import SyncConfig
 from regsync.functions.columns import type_key
 from regsync.operators.selection import primary_files, repository_records
+from regsync.session import materialise
 
 NUMERIC_FEATURES = (
     "has_doi",
@@ -99,8 +100,13 @@ def risk_pipeline() -> Pipeline:
 
 
 def release_risk(features: DataFrame, test_fraction: float = 0.25, seed: int = 7) -> tuple[DataFrame, float]:
-    """Train on a random split, score every submission; returns scores and held-out AUC."""
-    split = features.withColumn("is_test", F.rand(seed) < F.lit(test_fraction))
+    """Train on one part, score every submission; returns scores and held-out AUC.
+
+    The part follows from a hash of ``id``, so a submission is on the same side
+    in every pass and every run.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(10_000))
+    split = materialise(features.withColumn("is_test", bucket < int(test_fraction * 10_000)))
     model = risk_pipeline().fit(split.where(~F.col("is_test")))
     scored = model.transform(split).select(
         "id",

@@ -41,7 +41,8 @@ UPDATE_ORDER = ["pub_id", "registry_id", "record_id", "filename", "file_size"]
 def with_ordinal(rows: DataFrame, order: list[str], cfg: SyncConfig) -> DataFrame:
     """Add the batch position (``ordinal``) and the in-batch flag."""
     out = with_global_ordinal(rows, order)
-    return out.withColumn("in_batch", F.col("ordinal") < F.lit(cfg.batch_size))
+    within = F.lit(True) if cfg.batch_size is None else F.col("ordinal") < cfg.batch_size
+    return out.withColumn("in_batch", within)
 
 
 def _materialise(df: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from regsync import jobs
 from regsync.config import SyncConfig
 from regsync.operators.estimates import distinct_doi_estimates, file_size_quantiles
@@ -134,3 +136,21 @@ def test_risk_model_scores_every_labelled_submission(spark, sf001):
     assert len(rows) == feats.count()
     assert all(0.0 <= r.risk <= 1.0 for r in rows)
     assert 0.0 <= auc <= 1.0
+
+
+def test_risk_model_finds_a_known_signal(spark):
+    from regsync.operators.risk_model import NUMERIC_FEATURES, release_risk
+
+    # features made up for the test: a failed upload decides nine labels in ten
+    rows = spark.range(2000).select(
+        "id", F.col("id").alias("registry_id"), F.col("id").alias("pub_id"), F.lit("report").alias("pub_type"),
+        ((F.col("id") % 2 == 0) == (F.pmod(F.hash("id"), F.lit(10)) > 0)).cast("double").alias("label"),
+        *[(F.col("id") % 2 == 0).cast("double").alias(c) if c == "media_failed" else F.lit(1.0).alias(c)
+          for c in NUMERIC_FEATURES],
+    )
+    scored, auc = release_risk(rows)
+    again, _ = release_risk(rows.repartition(5))
+    assert auc > 0.8
+    held_out = {r.id for r in scored.where("is_test").collect()}
+    assert held_out == {r.id for r in again.where("is_test").collect()}
+    assert 400 < len(held_out) < 600
