@@ -142,7 +142,9 @@ FAILED_CALL = 599
 Sender = Callable[[dict], tuple[int, str]]
 
 
-def deliver(requests: DataFrame, send: Sender, partitions: int) -> DataFrame:
+def deliver(
+    requests: DataFrame, send: Sender, partitions: int, read_file: Callable[[str], bytes] | None = None
+) -> DataFrame:
     """Send requests from ``partitions`` parallel tasks; one reply row per request.
 
     ``send`` receives the request as a dict (plus any extra columns, such as a
@@ -150,6 +152,10 @@ def deliver(requests: DataFrame, send: Sender, partitions: int) -> DataFrame:
     client: authentication, rate limits and retries live there.  A call that
     raises becomes a reply with status 599 and the error as its body, so one
     bad request neither stops nor repeats the others of its task.
+
+    With ``read_file``, each request's ``store_path`` is read just before the
+    call and passed as ``content``, one file at a time.  Without a path nothing
+    is sent, and the reply says so.
     """
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,6 +163,10 @@ def deliver(requests: DataFrame, send: Sender, partitions: int) -> DataFrame:
             out = []
             for req in batch.to_dict("records"):
                 try:
+                    if read_file is not None:
+                        if req["store_path"] is None:
+                            raise FileNotFoundError(req["filename"])
+                        req["content"] = read_file(req["store_path"])
                     status, body = send(req)
                 except Exception as error:
                     status, body = FAILED_CALL, f"{type(error).__name__}: {error}"
@@ -171,6 +181,7 @@ def deliver(requests: DataFrame, send: Sender, partitions: int) -> DataFrame:
                         "received_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                     }
                 )
+                req.clear()
             yield pd.DataFrame(
                 out, columns=["request_key", "stage", "pub_id", "registry_id", "status", "body", "received_at"]
             ).astype({"pub_id": "Int64", "registry_id": "Int64", "status": "int32"})

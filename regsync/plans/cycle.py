@@ -1,26 +1,38 @@
 """One full sync cycle: snapshot, outbox, delivery, folding replies, next ledger, summary.
 
 Delivery runs in two waves because a new record's file can only be posted
-once the registry has returned its id.  Every wave sends only requests with
-no stored reply, and replies are appended to the run's reply table as soon
-as a wave finishes, so a stopped cycle resumes without resending.  A dry run
-writes the payload files and stops before any request.
+once the registry has returned its id.  Replies are appended to the run's own
+table after each wave, so a stopped cycle resumes without resending, while the
+next cycle sends failed requests again.  A dry run writes the payload files and
+stops before any request.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsync.config import SyncConfig
+from regsync.operators.ledger_changes import apply_responses
 from regsync.operators.outbox import Sender, deliver, outbox_requests_full, pending_requests
-from regsync.operators.replies import REPLY_COLUMNS, latest_replies, run_summary
+from regsync.operators.replies import MEDIA_STAGES, METADATA_STAGES, REPLY_COLUMNS, latest_replies, run_summary
 from regsync.plans.run import RunContext
+from regsync.session import materialise
 from regsync.sources import sinks
+from regsync.sources.loaders import file_reader, locate_media
 from regsync.sources.tables import Tables
 
+# The requests that each flow of a run sends.
+STAGES_OF = {
+    "new": ("new_metadata", "new_media"),
+    "metadata": ("metadata_update",),
+    "media": ("media_update",),
+}
+FLOWS = tuple(STAGES_OF)
+
 
 @dataclass
 class CycleResult:
@@ -50,42 +62,63 @@ def _with_documents(requests: DataFrame, run: RunContext) -> DataFrame:
     )
 
 
+def _send_media(requests: DataFrame, t: Tables, store_dir: str, send: Sender, partitions: int) -> DataFrame:
+    """Upload files with their works' titles; a request whose file the store lacks is never sent."""
+    titled = requests.join(t.publication.select("pub_id", "title"), "pub_id", "left")
+    return deliver(locate_media(titled, store_dir), send, partitions, file_reader())
+
+
 def sync_cycle(
     spark: SparkSession,
     tables: Tables,
     cfg: SyncConfig,
     send: Sender,
-    stored_replies: DataFrame,
+    store_dir: str,
+    flows: Collection[str] = FLOWS,
     partitions: int = 8,
     dry_run: bool = False,
+    resumed: DataFrame | None = None,
     label: str = "sync_cycle",
 ) -> CycleResult:
-    """Run the three flows against one snapshot, deliver, fold replies and write the next ledger."""
+    """Run the chosen flows against one snapshot, deliver, fold replies and write the next ledger.
+
+    ``store_dir`` holds the files to upload.  ``resumed`` holds the replies
+    that this same run had stored before it was stopped; replies of earlier
+    runs don't belong there, as they would hold back retries.  ``cfg.pub_ids``
+    narrows both update flows.
+    """
+    unknown = set(flows) - set(FLOWS)
+    if unknown:
+        raise ValueError(f"unknown flows {sorted(unknown)}; choose from {FLOWS}")
     run = RunContext.start(spark, tables, cfg, label)
     docs = sinks.payload_rows(run.new_rows, "NEW").unionByName(sinks.payload_rows(run.update_rows, "UPDATE"))
-    sinks.write_payload_rows(docs, run.run_dir)
-    replies_path = f"{run.run_dir}/replies"
-    stored = stored_replies.select(*REPLY_COLUMNS)
+    kinds = [kind for flow, kind in (("new", "NEW"), ("metadata", "UPDATE")) if flow in flows]
+    sinks.write_payload_rows(docs.where(F.col("kind").isin(kinds)), run.run_dir)
+    known = tables.registry_response.where(F.lit(False)) if resumed is None else resumed
+    known = known.select(*REPLY_COLUMNS)
     if dry_run:
-        empty = stored.limit(0)
-        return CycleResult(run.run_dir, run_summary(latest_replies(empty)), None, empty)
+        return CycleResult(run.run_dir, run_summary(latest_replies(known)), None, known)
 
-    outbox = run.write_outbox()
-    first_wave = pending_requests(outbox.where(F.col("stage") != "new_media"), stored)
-    deliver(_with_documents(first_wave, run), send, partitions).write.mode("append").parquet(replies_path)
-    sent = spark.read.parquet(replies_path)
-    known = stored.unionByName(sent)
+    replies_path = f"{run.run_dir}/replies"
+    known.write.parquet(replies_path)
 
-    media_wave = outbox_requests_full(run.new_rows, run.update_rows, run.media_rows, latest_replies(known)).where(
-        F.col("stage") == "new_media"
-    )
-    deliver(pending_requests(media_wave, known), send, partitions).write.mode("append").parquet(replies_path)
-    run_replies = spark.read.parquet(replies_path)
+    def stored() -> DataFrame:
+        return spark.read.parquet(replies_path)
 
-    latest = latest_replies(stored.unionByName(run_replies))
-    from regsync.operators.ledger_changes import apply_responses
+    stages = [stage for flow in flows for stage in STAGES_OF[flow]]
+    outbox = run.write_outbox().where(F.col("stage").isin(stages))
+    documents = pending_requests(outbox.where(F.col("stage").isin(*METADATA_STAGES)), stored())
+    deliver(_with_documents(documents, run), send, partitions).write.mode("append").parquet(replies_path)
+
+    # New records have registry ids only now, so their files come last.
+    uploads = outbox_requests_full(run.new_rows, run.update_rows, run.media_rows, latest_replies(stored())).where(
+        F.col("stage").isin(*MEDIA_STAGES) & F.col("stage").isin(stages)
+    )
+    uploads = materialise(pending_requests(uploads, stored()), f"{run.run_dir}/uploads")
+    _send_media(uploads, tables, store_dir, send, partitions).write.mode("append").parquet(replies_path)
 
+    latest = latest_replies(stored())
     next_ledger = run.write_next_ledger(
         apply_responses(tables.ledger, latest, run.new_rows, run.update_rows, run.media_rows, cfg)
     )
-    return CycleResult(run.run_dir, run_summary(latest_replies(run_replies)), next_ledger, run_replies)
+    return CycleResult(run.run_dir, run_summary(latest), next_ledger, stored())

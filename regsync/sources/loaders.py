@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pandas as pd
@@ -107,49 +107,60 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- media files
 
 
-def attach_media(requests: DataFrame, store_dir: str, partitions: int) -> DataFrame:
-    """Pair each media request with the bytes of its file; a missing file is a failure row.
+def file_reader() -> Callable[[str], bytes]:
+    """A function that reads one file by its full path inside a task, shipped there by value."""
 
-    ``requests`` is the written outbox (with ``file_url``); the upload name is
-    the URL's last segment and must equal a store file's name exactly.
+    def read(path: str) -> bytes:
+        from urllib.parse import quote
 
-    The store is listed without reading content (Spark prunes the content
-    column); the listing is joined to the requests by exact basename, and only
-    matched files are read, in parallel tasks.
-    """
-    def read_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Defined inside the job so it is shipped to the workers by value.
         import pyarrow.fs as pafs
 
-        for batch in batches:
-            contents = []
-            for uri in batch["store_path"]:
-                if uri is None:
-                    contents.append(None)
-                    continue
-                target = uri if "://" in uri else uri.replace("file:", "file://", 1)
-                fs, inner = pafs.FileSystem.from_uri(target)
-                with fs.open_input_stream(inner) as f:
-                    contents.append(f.read())
-            out = batch.drop(columns=["store_path"])
-            out["content"] = contents
-            yield out
-
-    spark = requests.sparkSession
+        # Spark lists paths as plain text; file systems are opened by escaped addresses.
+        address = quote(path, safe="/:@")
+        if address.startswith("file:/") and "://" not in address:
+            address = address.replace("file:", "file://", 1)
+        fs, inner = pafs.FileSystem.from_uri(address)
+        with fs.open_input_stream(inner) as stream:
+            return stream.read()
+
+    return read
+
+
+def locate_media(requests: DataFrame, store_dir: str) -> DataFrame:
+    """Media requests with the path of their file in the store, NULL where it has none.
+
+    ``requests`` is the written outbox (with ``file_url``); the upload name is
+    the URL's last segment and must equal a store file's name exactly.  The
+    store is listed without reading content.
+    """
     listing = (
-        spark.read.format("binaryFile")
+        requests.sparkSession.read.format("binaryFile")
         .load(store_dir)
-        .select(F.col("path").alias("store_path"), url_basename("path").alias("upload_name"))
-    )
-    media = requests.where(F.col("stage").isin("new_media", "media_update")).select(
-        "request_key", url_basename("file_url").alias("upload_name")
+        .groupBy(url_basename("path").alias("upload_name"))
+        .agg(F.min("path").alias("store_path"))
     )
-    paired = media.join(listing, "upload_name", "left").dropDuplicates(["request_key"])
-    with_bytes = paired.repartition(partitions, "request_key").mapInPandas(
+    media = requests.where(F.col("stage").isin("new_media", "media_update"))
+    return media.withColumn("upload_name", url_basename("file_url")).join(listing, "upload_name", "left")
+
+
+def attach_media(requests: DataFrame, store_dir: str, partitions: int) -> DataFrame:
+    """Pair each media request with the bytes of its file; a missing file is a failure row.
+
+    Only matched files are read, in parallel tasks, and each leaves its task
+    before the next is read.
+    """
+    read = file_reader()
+
+    def read_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                path = row.pop("store_path")
+                yield pd.DataFrame([{**row, "content": None if path is None else read(path)}])
+
+    located = locate_media(requests, store_dir).select("upload_name", "request_key", "store_path")
+    with_bytes = located.repartition(partitions, "request_key").mapInPandas(
         read_bytes, "upload_name string, request_key string, content binary"
     )
     return with_bytes.select(
         "request_key", "upload_name", "content", F.col("content").isNull().alias("missing")
     )
-
-

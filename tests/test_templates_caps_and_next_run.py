@@ -16,7 +16,7 @@ from tests.builders import frame, tables
 WHEN = dt.datetime(2026, 11, 1)
 
 
-def _work(spark, **more):
+def eligible_work(spark, **more):
     """One eligible work with a downloadable file and no DOI or abstract."""
     rows = dict(
         publication=[dict(pub_id=1, title="A report", pub_type="Report", reporting_date=dt.date(2026, 10, 5))],
@@ -32,7 +32,7 @@ def _work(spark, **more):
 
 
 def _document(spark, cfg):
-    t = _work(spark)
+    t = eligible_work(spark)
     return json.loads(flows.new_submissions(t, cfg, snapshot_frame(t.ledger)).collect()[0].document)
 
 
@@ -91,7 +91,7 @@ def _next(spark, *answers):
         dict(request_key=str(n), stage=stage, pub_id=1, registry_id=rid, status=status, body=body, received_at=WHEN)
         for n, (stage, rid, status, body) in enumerate(answers)
     ]
-    rows = next_run_requests(spark, _work(spark, registry_response=replies), SyncConfig()).collect()
+    rows = next_run_requests(spark, eligible_work(spark, registry_response=replies), SyncConfig()).collect()
     return [(r.stage, r.registry_id, r.method, r.retried) for r in rows]
 
 
