@@ -3,12 +3,11 @@
 A word scores log(c(previous, word) / c(previous)) if the pair occurs in another
 document, else log(0.4 * c(word) / all words).  A document's score is the sum.
 
-Counts of single words fit a table of fixed size, which goes to every task;
-words that share a slot share a count, which matters only for rare ones.
-Pairs are as many as the corpus is large: they are dealt out by hash, and each
-part of the table of counts meets the pairs of the documents that need it.
-Very frequent pairs would gather in one task; their counts are few and go to
-every task too.
+Words and pairs are as many as the corpus is large: they are dealt out by hash,
+so that all places of one meet in the same part and are counted there.  A pair
+that needs the count of a rare word goes where that word is counted.
+Very frequent words and pairs would gather in one task; their counts are few
+and go to every task instead.
 """
 
 from __future__ import annotations
@@ -23,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regsync.llm.words import ALNUM, WordHasher, Words, mix, text_blocks
+from regsync.session import materialise
 
 BACKOFF = 0.4
-SLOTS = 1 << 20
-#: Pairs seen at least so often, or in this share of all places, are frequent.
-FREQUENT, FREQUENT_SHARE = 4096, 2.0**-20
+#: Words and pairs seen at least so often, and in this share of all places, are frequent.
+FREQUENT_WORD, FREQUENT, FREQUENT_SHARE = 16, 4096, 2.0**-20
 #: A task reports a pair as possibly frequent from so many places on.
 REPORTED = 16
 #: About so many pairs meet their counts at a time.
@@ -42,53 +41,81 @@ def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return at, mix(words.hashes[at - 1] * np.uint64(3) + words.hashes[at])
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(SLOTS)).astype(np.int64)
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key in a sorted table, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return place, table[place] == keys
 
 
-def _counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word counts by slot, and the frequent pairs with their counts."""
+def _merged(counts: pd.Series, waiting: list[np.ndarray]) -> pd.Series:
+    """Counts by key, with those of the waiting keys added."""
+    if not waiting:
+        return counts
+    keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+    waiting.clear()
+    return pd.concat([counts, pd.Series(n, index=keys)]).groupby(level=0).sum()
+
+
+def _sorted(found: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    keys = found.key.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], found.n.to_numpy(np.float64)[order]
+
+
+def _counts(docs: DataFrame) -> tuple[int, tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """Number of all words; the frequent words and the frequent pairs, each with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, table = WordHasher(ALNUM), np.zeros(SLOTS, np.int64)
-        pairs = pd.Series(dtype="int64", index=pd.Index([], dtype="uint64"))
-        waiting: list[np.ndarray] = []
+        hasher, none = WordHasher(ALNUM), pd.Series(dtype="int64", index=pd.Index([], dtype="uint64"))
+        singles, pairs = none, none
+        waiting: tuple[list[np.ndarray], list[np.ndarray]] = [], []
 
-        def merged(pairs: pd.Series) -> pd.Series:
-            keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-            waiting.clear()
-            return pd.concat([pairs, pd.Series(n, index=keys)]).groupby(level=0).sum()
+        def rows(pair: bool, counts: pd.Series) -> Iterator[pa.RecordBatch]:
+            keys, n = counts.index.to_numpy(np.uint64).view(np.int64), counts.to_numpy()
+            for i in range(0, len(keys), 1 << 16):
+                part = slice(i, i + (1 << 16))
+                yield pa.record_batch(
+                    [pa.array(np.full(len(keys[part]), pair)), pa.array(keys[part]), pa.array(n[part])], ["pair", "key", "n"]
+                )
 
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 words = hasher.words(block)
-                table += np.bincount(_slots(words.hashes), minlength=SLOTS)
-                waiting.append(_pairs(words)[1])
-                if len(waiting) >= 16:
-                    pairs = merged(pairs)
+                waiting[0].append(words.hashes)
+                waiting[1].append(_pairs(words)[1])
+                if len(waiting[0]) >= 16:
+                    singles, pairs = _merged(singles, waiting[0]), _merged(pairs, waiting[1])
+                    if len(singles) > PART:
+                        yield from rows(False, singles)
+                        singles = none
                     if len(pairs) > 4 * PART:
                         pairs = pairs[pairs > 1]
-        if waiting:
-            pairs = merged(pairs)
-        pairs = pairs[pairs >= REPORTED]
-        used = np.flatnonzero(table)
-        for pair, keys, n in ((False, used, table[used]), (True, pairs.index.to_numpy(np.uint64).view(np.int64), pairs.to_numpy())):
-            for i in range(0, len(keys), 1 << 16):
-                part = slice(i, i + (1 << 16))
-                yield pa.record_batch(
-                    [pa.array(np.full(len(keys[part]), pair)), pa.array(keys[part]), pa.array(n[part])], ["pair", "key", "n"]
-                )
+        yield from rows(False, _merged(singles, waiting[0]))
+        pairs = _merged(pairs, waiting[1])
+        yield from rows(True, pairs[pairs >= REPORTED])
+
+    sums = materialise(
+        docs.select("text").mapInArrow(run, "pair boolean, key long, n long").groupBy("pair", "key").agg(F.sum("n").alias("n"))
+    )
+    total = sums.where(~F.col("pair")).agg(F.sum("n")).first()[0] or 0
+    least = F.when(F.col("pair"), FREQUENT).otherwise(FREQUENT_WORD)
+    found = sums.where((F.col("n") >= least) & (F.col("n") >= FREQUENT_SHARE * total)).toPandas()
+    pair = found.pair.astype(bool)
+    return total, _sorted(found[~pair]), _sorted(found[pair])
 
-    sums = docs.select("text").mapInArrow(run, "pair boolean, key long, n long").groupBy("pair", "key")
-    # Beyond FREQUENT places a pair's count always matters; smaller reports stay on the executors.
-    found = sums.agg(F.sum("n").alias("n")).where(~F.col("pair") | (F.col("n") >= FREQUENT)).toPandas()
-    words = found[~found.pair.astype(bool)]
-    table = np.zeros(SLOTS, np.float32)
-    table[words.key.to_numpy(np.int64)] = words.n
-    pairs = found[found.pair.astype(bool) & (found.n >= FREQUENT_SHARE * words.n.sum())]
-    keys = pairs.key.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return table, keys[order], pairs.n.to_numpy(np.float64)[order]
+
+def _elsewhere(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """How often each key occurs with other owners."""
+    order = np.lexsort((owner, keys))
+    keys, owner = keys[order], owner[order]
+    new_key = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    new_own = new_key | np.append(True, owner[1:] != owner[:-1])[: len(keys)]
+    sizes = [np.diff(np.append(np.flatnonzero(new), len(keys)))[np.cumsum(new) - 1] for new in (new_key, new_own)]
+    out = np.empty(len(keys), np.int64)
+    out[order] = sizes[0] - sizes[1]
+    return out
 
 
 def language_model_scores(docs: DataFrame) -> DataFrame:
@@ -101,43 +128,49 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    table, frequent, frequent_n = _counts(docs)
-    total = max(float(table.sum(dtype=np.float64)), 1.0)
-    parts = int(total // PART) + 1
-    shared = spark.sparkContext.broadcast((table, frequent, np.log(frequent_n)))
+    total, common, frequent = _counts(docs)
+    total = max(total, 1)
+    parts = total // PART + 1
+    shared = spark.sparkContext.broadcast((common[0], np.log(common[1]), frequent[0], np.log(frequent[1])))
+
+    def deal(row: int, by: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
+        """Rows that take each place to the part of its hash in ``by``."""
+        part = (by % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        for p in np.flatnonzero(np.diff(edges)):
+            own = order[edges[p] : edges[p + 1]]
+            yield {"part": int(p), "row": row, **{name: column[own].tobytes() for name, column in columns.items()}}
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, frequent, frequent_log = shared.value
+        common, common_log, frequent, frequent_log = shared.value
         hasher, row = WordHasher(ALNUM), TaskContext.get().partitionId() << 40
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 words = hasher.words(block)
                 at, keys = _pairs(words)
-                owner, counts = words.owners(), np.log(np.maximum(table[_slots(words.hashes)], 1))
+                owner = words.owners()
+                place, known = _find(common, words.hashes)
+                rare, counts = ~known, np.zeros(len(owner))
+                # The logarithm of a rare word's count is added where it is counted.
+                counts[known] = common_log[place[known]]
                 single = counts - np.log(total) + np.log(BACKOFF)
-                single[words.bounds[:-1][np.diff(words.bounds) > 0]] -= np.log(BACKOFF)
+                first = words.bounds[:-1][np.diff(words.bounds) > 0]
+                single[first] -= np.log(BACKOFF)
                 base = np.bincount(owner, single, len(block))
+                # A first word has no pair; a key of its own is never found elsewhere.
+                paired = mix(words.hashes + mix(owner.astype(np.uint64) + np.uint64(row + 1)))
+                paired[at] = keys
+                owners = owner.astype("<u4")
+                rows = list(deal(row, words.hashes[rare], keys=paired[rare], owners=owners[rare], words=words.hashes[rare]))
                 # What a pair that occurs elsewhere adds to that, but for the logarithm of its count.
                 gain = -counts[at - 1] - single[at]
-                if len(frequent):
-                    place = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
-                    known = frequent[place] == keys
-                    base += np.bincount(owner[at][known], (gain + frequent_log[place])[known], len(block))
-                    at, keys, gain = at[~known], keys[~known], gain[~known]
-                part = (keys % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                rows = [
-                    {
-                        "part": int(p),
-                        "row": row,
-                        "keys": keys[own].tobytes(),
-                        "owners": owner[at[own]].astype("<u4").tobytes(),
-                        "gains": gain[own].astype("<f4").tobytes(),
-                    }
-                    for p in np.flatnonzero(np.diff(edges))
-                    for own in [order[edges[p] : edges[p + 1]]]
-                ]
+                place, known = _find(frequent, keys)
+                base += np.bincount(owner[at][known], gain[known] + frequent_log[place[known]], len(block))
+                gain = gain.astype("<f4")
+                for own, by in ((~known & ~rare[at - 1], keys), (~known & rare[at - 1], words.hashes[at - 1])):
+                    after = {"words": by[own]} if by is not keys else {}
+                    rows += deal(row, by[own], keys=keys[own], owners=owners[at[own]], gains=gain[own], **after)
                 ids = batch.column("doc_id").slice(block.first, len(block)).to_pylist()
                 own = {"doc_ids": ids, "n_words": np.diff(words.bounds).tolist(), "base": base.tolist()}
                 rows.append({"part": (row >> 20) % parts, "row": row, **own})
@@ -145,26 +178,40 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, exploded)
 
     exploded = pa.schema(
-        [("part", pa.int64()), ("row", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary()), ("gains", pa.binary())]
+        [("part", pa.int64()), ("row", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary()), ("gains", pa.binary()), ("words", pa.binary())]
         + [("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())), ("base", pa.list_(pa.float64()))]
     )
 
+    def places(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """Owners, and how often each key occurs with other owners."""
+        keys = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r["keys"], np.uint64) for r in rows)])
+        owner = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["owners"], "<u4").astype(np.int64) + r["row"] for r in rows)])
+        return owner, _elsewhere(keys, owner)
+
     def score(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        """All pairs of one part: count them, then sum what each document gets."""
+        """All rare words and pairs of one part: count them, then sum what each document gets."""
         if not rows:
             return
-        keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in rows])
-        owner = np.concatenate([np.frombuffer(r["owners"], "<u4").astype(np.int64) + r["row"] for r in rows])
-        gain = np.concatenate([np.frombuffer(r["gains"], "<f4") for r in rows])
+        kinds = [[], [], []]
+        for r in rows:
+            kinds[0 if r["gains"] is None else 1 if r["words"] is None else 2].append(r)
         rows.clear()
-        order = np.lexsort((owner, keys))
-        keys, owner, gain = keys[order], owner[order], gain[order]
-        new_key = np.append(True, keys[1:] != keys[:-1])
-        new_own = new_key | np.append(True, owner[1:] != owner[:-1])
-        sizes = [np.diff(np.append(np.flatnonzero(new), len(keys)))[np.cumsum(new) - 1] for new in (new_key, new_own)]
-        elsewhere = sizes[0] - sizes[1]
-        seen = elsewhere > 0
-        sums = pd.Series(gain[seen] + np.log(elsewhere[seen])).groupby(owner[seen]).sum()
+        hashes = [np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r["words"], np.uint64) for r in kinds[k])]) for k in (0, 2)]
+        rare, n = np.unique(hashes[0], return_counts=True)
+        # A rare word's own count matters where its pair occurs nowhere else.
+        owner, elsewhere = places(kinds[0])
+        alone = elsewhere == 0
+        owners, values = [owner[alone]], [np.log(n[np.searchsorted(rare, hashes[0][alone])])]
+        for own in kinds[1:]:
+            owner, elsewhere = places(own)
+            gain = np.concatenate([np.zeros(0), *(np.frombuffer(r["gains"], "<f4") for r in own)])
+            seen = elsewhere > 0
+            value = gain[seen] + np.log(elsewhere[seen])
+            if own is kinds[2]:
+                value -= np.log(n[np.searchsorted(rare, hashes[1][seen])])
+            owners.append(owner[seen])
+            values.append(value)
+        sums = pd.Series(np.concatenate(values)).groupby(np.concatenate(owners)).sum()
         nothing = pa.nulls(len(sums), pa.int64())
         yield pa.record_batch([pa.array(sums.index.to_numpy(np.int64)), nothing, nothing, pa.array(sums.to_numpy(float))], names)
 
@@ -185,7 +232,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
                 waiting.append(r)
         yield from score(waiting)
 
-    kind = "part long, row long, keys binary, owners binary, gains binary, doc_ids array<long>, n_words array<long>, base array<double>"
+    kind = "part long, row long, keys binary, owners binary, gains binary, words binary, doc_ids array<long>, n_words array<long>, base array<double>"
     dealt = docs.mapInArrow(explode, kind).repartition(parts, "part").sortWithinPartitions("part")
     sums = dealt.mapInArrow(join, "row long, doc_id long, n_words long, log_score double").groupBy("row")
     return sums.agg(

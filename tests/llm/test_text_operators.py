@@ -305,3 +305,13 @@ def test_language_model_matches_plain_counts(spark, odd, empty):
         assert got[i].n_words == len(t) and got[i].log_score == pytest.approx(expected, abs=1e-3)
     assert language_model.language_model_scores(odd).count() == odd.count()
     assert language_model.language_model_scores(empty).count() == 0
+
+
+def test_each_rare_word_has_its_own_count(spark):
+    # So many invented words that a hashed table of a million slots would mix up hundreds of them.
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(500))) for i in range(60)] + [(60, "often " * 40)]
+    total = 60 * 500 + 40
+    got = {r.doc_id: r for r in language_model.language_model_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = math.log(1 / total) + 499 * math.log(0.4 / total)
+    assert all(got[i].log_score == pytest.approx(expected, abs=1e-3) for i in range(60))
+    assert got[60].log_score == pytest.approx(math.log(40 / total) + 39 * math.log(0.4 * 40 / total), abs=1e-3)
