@@ -103,7 +103,29 @@ def _counts(docs: DataFrame) -> tuple[int, tuple[np.ndarray, np.ndarray], tuple[
     least = F.when(F.col("pair"), FREQUENT).otherwise(FREQUENT_WORD)
     found = sums.where((F.col("n") >= least) & (F.col("n") >= FREQUENT_SHARE * total)).toPandas()
     pair = found.pair.astype(bool)
-    return total, _sorted(found[~pair]), _sorted(found[pair])
+    # Tasks leave out what they saw rarely, so their reports only tell which pairs to count.
+    return total, _sorted(found[~pair]), _pair_counts(docs, _sorted(found[pair])[0])
+
+
+def _pair_counts(docs: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given pairs, sorted, and how often each occurs in all documents."""
+    counts = np.zeros(len(frequent), np.int64)
+    if not len(frequent):
+        return frequent, counts
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, n = WordHasher(ALNUM), np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                place, known = _find(shared.value, _pairs(hasher.words(block))[1])
+                n += np.bincount(place[known], minlength=len(n))
+        used = np.flatnonzero(n)
+        yield pa.record_batch([pa.array(used), pa.array(n[used])], ["place", "n"])
+
+    found = docs.select("text").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts[found.place.to_numpy(np.int64)] = found.n
+    return frequent, counts
 
 
 def _elsewhere(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -131,7 +153,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     total, common, frequent = _counts(docs)
     total = max(total, 1)
     parts = total // PART + 1
-    shared = spark.sparkContext.broadcast((common[0], np.log(common[1]), frequent[0], np.log(frequent[1])))
+    shared = spark.sparkContext.broadcast((common[0], np.log(common[1]), *frequent))
 
     def deal(row: int, by: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
         """Rows that take each place to the part of its hash in ``by``."""
@@ -143,7 +165,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
             yield {"part": int(p), "row": row, **{name: column[own].tobytes() for name, column in columns.items()}}
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, common_log, frequent, frequent_log = shared.value
+        common, common_log, frequent, frequent_n = shared.value
         hasher, row = WordHasher(ALNUM), TaskContext.get().partitionId() << 40
         for batch in batches:
             for block in text_blocks(batch.column("text")):
@@ -166,7 +188,11 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
                 # What a pair that occurs elsewhere adds to that, but for the logarithm of its count.
                 gain = -counts[at - 1] - single[at]
                 place, known = _find(frequent, keys)
-                base += np.bincount(owner[at][known], gain[known] + frequent_log[place[known]], len(block))
+                # A document is whole in its block, so its own places can be taken off here.
+                _, same, own = np.unique(owner[at][known] * len(frequent) + place[known], return_inverse=True, return_counts=True)
+                elsewhere = frequent_n[place[known]] - own[same]
+                seen = elsewhere > 0
+                base += np.bincount(owner[at][known][seen], gain[known][seen] + np.log(elsewhere[seen]), len(block))
                 gain = gain.astype("<f4")
                 for own, by in ((~known & ~rare[at - 1], keys), (~known & rare[at - 1], words.hashes[at - 1])):
                     after = {"words": by[own]} if by is not keys else {}

@@ -315,3 +315,26 @@ def test_each_rare_word_has_its_own_count(spark):
     expected = math.log(1 / total) + 499 * math.log(0.4 / total)
     assert all(got[i].log_score == pytest.approx(expected, abs=1e-3) for i in range(60))
     assert got[60].log_score == pytest.approx(math.log(40 / total) + 39 * math.log(0.4 * 40 / total), abs=1e-3)
+
+
+def plain_scores(texts):
+    """Scores by plain counts of words and pairs."""
+    split = {i: t.split() for i, t in texts.items()}
+    single = Counter(w for t in split.values() for w in t)
+    pairs, total = Counter(p for t in split.values() for p in itertools.pairwise(t)), single.total()
+    scores = {}
+    for i, t in split.items():
+        own = Counter(itertools.pairwise(t))
+        scores[i] = math.log(single[t[0]] / total) if t else 0.0
+        for a, b in itertools.pairwise(t):
+            other = pairs[a, b] - own[a, b]
+            scores[i] += math.log(other / single[a] if other else 0.4 * single[b] / total)
+    return scores
+
+
+def test_frequent_pairs_count_in_full_but_never_for_their_own_document(spark):
+    # Made-up texts: one pair that a single text repeats, and one spread thinly over half of the partitions.
+    texts = {0: "lone pair " * 5000} | {i: "thin spread " * (600 if i % 2 else 7) + f"own{i} word thin own{i % 5}" for i in range(1, 17)}
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts.items(), len(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.log_score for r in language_model.language_model_scores(docs).collect()}
+    assert got == pytest.approx(plain_scores(texts), abs=1e-2)
