@@ -162,10 +162,10 @@ def license_statements(docs: DataFrame) -> DataFrame:
         ),
         lambda p: p["at"].isNotNull(),
     )
-    hints = (" licen", " copyright ", " cc", " spdx ", "gpl ", " public domain ", " unlicense ")
-    hinted = F.lit(False)
-    for hint in hints:
-        hinted = hinted | F.contains("_words", F.lit(hint))
+    # No rule matches without its word.
+    rules, hinted = signature_rules(), F.lit(False)
+    for word in sorted({rule.word for rule in rules}):
+        hinted = hinted | F.contains("_words", F.lit(f" {word} "))
     listed = F.when(hinted, F.split(F.trim("_words"), " "))
     # Detections are sorted by place and none is longer than its surroundings, so only neighbours can hold each other.
     outermost = """
@@ -181,7 +181,7 @@ def license_statements(docs: DataFrame) -> DataFrame:
     return (
         docs.withColumn("phrases", phrases)
         .withColumn("_list", listed)
-        .withColumn("_found", F.when(F.col("_list").isNotNull(), F.expr(_detections(signature_rules()))))
+        .withColumn("_found", F.when(F.col("_list").isNotNull(), F.expr(_detections(rules))))
         .withColumn("detections", F.coalesce(F.expr(outermost), F.array()).cast(kind))
         .withColumn(
             "certainty",

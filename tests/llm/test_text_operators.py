@@ -246,6 +246,18 @@ def test_licenses(spark, odd):
     assert licenses.license_statements(odd).where("n_words is not null").count() == odd.count()
 
 
+def test_licenses_are_found_without_the_word_licence(spark):
+    texts = {
+        "Released under the MIT.": "mit",
+        "Distributed under the terms of the BSD.": "bsd",
+        "Available under the EUPL 1.2": "eupl-1.2",
+        "Published under the ISC": "isc",
+    }
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    got = licenses.license_summary(docs).orderBy("doc_id").collect()
+    assert all(label in r.labels.split(",") and r.score == 0.9 for r, label in zip(got, texts.values(), strict=True))
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     page = "<p>" + "same " * 50 + "</p>"
     rows = [(1, "http://a.example/é x", page), (2, None, page), (3, "u", "tiny"), (4, "u", "tiny"), (5, "u", None), (None, "u", page)]
