@@ -4,6 +4,8 @@ Lines are sorted into a tree of fixed depth: by their number of words, then by
 their first words.  Numbers count as one variable field.  Below that, a line is
 cut into quarters, and two lines share a template if at least three quarters
 agree, so any one stretch may vary too (a name, a title, a date in words).
+Short lines agree by chance more easily, so a varied one must recur in several
+documents, as must a line of one or two words.
 All of it is column expressions; each template is a few hashed keys.
 """
 
@@ -16,13 +18,19 @@ from regsync.session import materialise
 
 #: First words that lines of one template share in any case.
 LEADING = 2
-#: Shorter lines are left alone, and lines from ``VARIED`` words on may vary in one quarter.
+#: Equal lines of so many words, and lines of ``VARIED`` words with one other quarter, are no chance.
 SHORTEST, VARIED = 3, 12
+#: Other templates count if so many different documents have them.
+SEVERAL = 3
 QUARTERS = 4
 
 
 def template_keys(line: Column) -> Column:
-    """The keys of a line's templates; none for lines shorter than ``SHORTEST`` words."""
+    """The ``key`` of each template of a line, and whether it is ``weak``: it counts only in ``SEVERAL`` documents.
+
+    Blank lines have none, nor have lines of one or two words without a letter,
+    such as brackets and rules, which are part of a text's form.
+    """
     masked = F.regexp_replace(F.lower(line), r"[0-9]+", "0")
     words = F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ")
 
@@ -30,9 +38,16 @@ def template_keys(line: Column) -> Column:
         size, quarter = F.size(words), F.ceil(F.size(words) / QUARTERS).cast("int")
         hashed = [F.xxhash64(F.slice(words, quarter * i + 1, quarter)) for i in range(QUARTERS)]
         path = F.xxhash64(size, F.slice(words, 1, LEADING))
-        loose = [F.xxhash64(path, F.lit(i), *hashed[:i], *hashed[i + 1 :]) for i in range(QUARTERS)]
-        whole = F.xxhash64(path, F.lit(-1), *hashed)
-        return F.when(size >= VARIED, F.array(whole, *loose)).when(size >= SHORTEST, F.array(whole))
+        whole = F.struct(F.xxhash64(path, F.lit(-1), *hashed).alias("key"), (size < SHORTEST).alias("weak"))
+        loose = [
+            # A quarter within the first words, or past the last one, has nothing that could vary.
+            F.when(
+                (quarter * (i + 1) > LEADING) & (quarter * i < size),
+                F.struct(F.xxhash64(path, F.lit(i), *hashed[:i], *hashed[i + 1 :]).alias("key"), (size < VARIED).alias("weak")),
+            )
+            for i in range(QUARTERS)
+        ]
+        return F.when((size >= SHORTEST) | F.array_join(words, "").rlike(r"\p{L}"), F.array_compact(F.array(whole, *loose)))
 
     # The words are computed once and named, instead of in every key.
     return F.flatten(F.transform(F.array(words), keys))
@@ -53,16 +68,20 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     )
     lines = docs.select("_id", "_text", F.posexplode(F.split("text", "\n")).alias("_line", "line"))
     # Written once, as both the first places and the join with them read all keys.
-    keyed = materialise(lines.select("_id", "_text", "_line", F.explode(template_keys(F.col("line"))).alias("key")))
+    keyed = materialise(lines.select("_id", "_text", "_line", F.inline(template_keys(F.col("line")))))
     first = (
         keyed.groupBy("key")
         .agg(F.min("_id").alias("first"), F.min_by("_text", "_id").alias("text"), F.max("_id").alias("last"))
         .where("first < last")
         .drop("last")
     )
+    met = materialise(keyed.join(first, "key").where("first < _id and text != _text").select("key", "weak", "_id", "_text", "_line"))
+    # The first document isn't among those met.  Written, as a join can split a very common key only if both sides are read anew.
+    counted = met.where("weak").groupBy("key").agg(F.count_distinct("_text").alias("n"))
+    several = materialise(counted.where(F.col("n") >= SEVERAL - 1).select("key"))
     recurring = (
-        keyed.join(first, "key")
-        .where("first < _id and text != _text")
+        met.where("not weak")
+        .unionByName(met.where("weak").join(several, "key", "left_semi"))
         .groupBy("_id", "_text")
         .agg(F.collect_set("_line").alias("_dropped"))
     )

@@ -231,6 +231,16 @@ def test_recurring_templates_keep_their_first_line(spark, odd, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_short_templates_go_where_several_documents_have_them(spark):
+    names = ["Anna", "Tom", "Li", "Zoe"]
+    rows = [(i, f"Posted by {name} in News\nRead more\n}}\n\n{' '.join(words(9, i))}") for i, name in enumerate(names)]
+    # Two documents that agree by chance keep their lines.
+    rows += [(10, "She went to town early\nGood night"), (11, "She went to bed early\nGood night")]
+    got = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].text for i in (0, 10, 11)] == [rows[i][1] for i in (0, 4, 5)]
+    assert all(got[i].text == "}\n\n" + " ".join(words(9, i)) for i in (1, 2, 3))
+
+
 def test_licenses(spark, odd):
     texts = {
         1: "Licensed under CC BY-NC 4.0. All rights reserved, cc by",
