@@ -2,9 +2,9 @@
 
 A run of ``K`` bytes is an anchor if the smallest of the short runs inside it
 is the first or the last one.  That depends on nothing outside the run, so an
-unchanged passage keeps its anchors wherever it moves.  A fingerprint is the
-sample of anchors with the smallest hashes, in text order; two fingerprints
-are compared on the anchors they share in the same order.
+unchanged passage keeps its anchors wherever it moves.  A fingerprint holds all
+anchors with small hashes and their places, in text order, so it grows with the
+text; two fingerprints are compared on the anchors they share in the same order.
 """
 
 from __future__ import annotations
@@ -20,8 +20,12 @@ from regsync.llm.words import mix
 
 #: Length of an anchor and of the runs inside it, in bytes.  About two in 11 places are anchors.
 K, INNER = 15, 5
-#: Anchors kept of each text, however long it is.
+#: Anchors whose 48-bit hash is below this are kept: one in 16, or about one in 90 bytes of text.
+KEPT_BELOW = 1 << 44
+#: Of each text at least so many anchors are kept, those with the smallest hashes.
 SAMPLE = 64
+#: Hexadecimal digits of an anchor's hash and of its place.
+_HASH, _PLACE = 12, 10
 #: Places handled at once, to bound memory on very long texts.
 _SPAN = 1 << 20
 
@@ -54,27 +58,42 @@ def syncmers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str | None) -> str:
-    """The sampled anchors' hashes in text order, 12 hexadecimal digits each; empty for NULL and empty texts."""
+    """The kept anchors in text order; empty for NULL and empty texts.
+
+    Each is 12 hexadecimal digits of hash and 10 of place, in bytes of UTF-8.
+    """
     places, hashes = syncmers(np.frombuffer((text or "").encode(), np.uint8))
-    _, first = np.unique(hashes, return_index=True)
-    kept = np.sort(first[:SAMPLE])
-    return "".join(f"{h >> 16:012x}" for h in hashes[kept].tolist())
+    hashes = hashes >> np.uint64(16)
+    smallest, first = np.unique(hashes, return_index=True)
+    kept = np.sort(first[: max(SAMPLE, int(np.searchsorted(smallest, np.uint64(KEPT_BELOW))))])
+    return "".join(f"{h:012x}{p:010x}" for h, p in zip(hashes[kept].tolist(), places[kept].tolist(), strict=True))
+
+
+def anchors(mark: str) -> list[tuple[int, int]]:
+    """Hash and place of each anchor of a fingerprint, in text order."""
+    size = _HASH + _PLACE
+    return [(int(mark[i : i + _HASH], 16), int(mark[i + _HASH : i + size], 16)) for i in range(0, len(mark), size)]
+
+
+def _reach(hashes: list[int]) -> int:
+    """The largest hash up to which a fingerprint holds all anchors of its text."""
+    return max(KEPT_BELOW - 1, *hashes) if len(hashes) >= SAMPLE else (1 << 48) - 1
 
 
 def likeness(left: str, right: str) -> float:
     """Share of the anchors of both texts that both have in the same order, from 0 to 1.
 
-    Each fingerprint samples the smallest hashes, so only hashes within both
-    samples' reach are compared.  Two empty texts are alike.
+    Each fingerprint holds the smallest hashes, so only hashes within the reach
+    of both are compared.  Two empty texts are alike.
     """
     if left == right:
         return 1.0
-    one, other = ([f[i : i + 12] for i in range(0, len(f), 12)] for f in (left, right))
+    one, other = ([h for h, _ in anchors(f)] for f in (left, right))
     if not one or not other:
         return 0.0
-    union = sorted({*one, *other})[:SAMPLE]
-    seen = set(union)
-    place = {h: i for i, h in enumerate(other) if h in seen}
+    reach = min(_reach(one), _reach(other))
+    union = {h for h in (*one, *other) if h <= reach}
+    place = {h: i for i, h in enumerate(other) if h in union}
     # The longest rising run of places is the largest set in the same order.
     rising: list[int] = []
     for h in one:

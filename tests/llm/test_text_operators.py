@@ -303,6 +303,18 @@ def test_fingerprints():
     assert fingerprints.fingerprint("a") != fingerprints.fingerprint("b") != ""
 
 
+def test_long_texts_show_a_passage_they_share():
+    passage = " ".join(words(300, 5))
+    one, other = (" ".join([*words(8000, a), passage, *words(8000, b)]) for a, b in ((6, 7), (8, 9)))
+    found = [dict(fingerprints.anchors(fingerprints.fingerprint(t))) for t in (one, other)]
+    shared = found[0].keys() & found[1].keys()
+    inside = [h for h in shared if one.index(passage) <= found[0][h] < one.index(passage) + len(passage)]
+    assert len(inside) >= 8
+    assert {found[0][h] - found[1][h] for h in inside} == {one.index(passage) - other.index(passage)}
+    changed = one.replace(passage, " ".join(words(300, 10)))
+    assert 0.9 < fingerprints.likeness(*map(fingerprints.fingerprint, (one, changed))) < 1.0
+
+
 def test_anchors_do_not_depend_on_their_surroundings():
     data = np.frombuffer(" ".join(words(300, 4)).encode(), np.uint8)
     places, hashes = fingerprints.syncmers(data)
