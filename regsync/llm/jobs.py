@@ -20,6 +20,7 @@ from regsync.llm import (
     line_templates,
     near_duplicates,
     packing,
+    quality,
     toxicity,
     warc,
 )
@@ -97,3 +98,12 @@ def corpus_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one to keep of each."""
     return near_duplicates.near_duplicates(read(spark, table_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which documents to keep: not too short or repetitive, and good by the votes of all rules."""
+    found = quality.text_quality(read(spark, table_dir, "documents"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    kept = (~failed & (F.col("quality") >= 0.5)).alias("kept")
+    return found.select("doc_id", *counts, failed.alias("base_failed"), kept, "quality")

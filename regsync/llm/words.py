@@ -32,7 +32,9 @@ def _byte_table(keep: bytes, lower: bool) -> np.ndarray:
 ALNUM = _byte_table(bytes(b for b in range(256) if b >= 128 or chr(b).isalnum()), lower=True)
 #: Words are what stands between ASCII white space; a NUL byte stands for a letter of its own.
 SPACED = _byte_table(bytes(b for b in range(256) if b != 32 and not 9 <= b <= 13), lower=True)
-SPACED[0] = 255
+#: The same words, with upper and lower case told apart.
+CASED = _byte_table(bytes(b for b in range(256) if b != 32 and not 9 <= b <= 13), lower=False)
+SPACED[0] = CASED[0] = 255
 
 
 def mix(h: np.ndarray) -> np.ndarray:
