@@ -102,6 +102,21 @@ def clean_timestamp_text(text: Column | str) -> Column:
     )
 
 
+def utc_time(text: Column | str) -> Column:
+    """ISO text as a timestamp_ntz in UTC: its offset counts, and without one it is UTC already.
+
+    Text that is no time gives NULL.  The session time zone plays no part.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    zoned = (
+        F.when(text.rlike(r"[T ].*(Z|[+-]\d\d(:?\d\d)?)$"), text)
+        .when(text.rlike(r"[T ]"), F.concat(text, F.lit("Z")))
+        .otherwise(F.concat(text, F.lit("T00:00:00Z")))
+    )
+    seconds = (F.unix_micros(zoned.try_cast("timestamp")).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def ark_from_repo_id(repo_id: Column | str, prefix: str) -> Column:
     """Repository ark: prefix + repo_id, a NULL id counting as empty text."""
     repo_id = F.col(repo_id) if isinstance(repo_id, str) else repo_id

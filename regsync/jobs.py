@@ -10,15 +10,29 @@ query describes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsync.config import DEFAULT, SyncConfig
-from regsync.operators import audits, ledger_changes, nesting, payload, registry_reports, replies, selection
+from regsync.operators import (
+    audits,
+    comment_context,
+    file_audit,
+    ledger_changes,
+    nesting,
+    payload,
+    registry_reports,
+    replies,
+    selection,
+    submissions,
+)
 from regsync.operators.ledger_rebuild import rebuild_ledger
 from regsync.operators.lookalikes import lookalike_works as find_lookalikes
 from regsync.operators.matching import drop_submitted
 from regsync.operators.outbox import pending_requests
+from regsync.operators.trouble_paths import trouble_paths as find_trouble_paths
 from regsync.operators.work_status import work_status as status_of_works
 from regsync.plans import flows
 from regsync.plans.next_run import next_run_requests as requests_of_next_run
@@ -27,7 +41,7 @@ from regsync.session import materialise, new_run_dir
 from regsync.sources import sinks
 from regsync.sources.ledger import ledger_load as load_ledger
 from regsync.sources.ledger import null_cleanup, pin_snapshot, snapshot_frame, snapshot_view
-from regsync.sources.tables import Tables
+from regsync.sources.tables import Tables, read_table
 
 
 def _tables(spark: SparkSession, table_dir: str) -> Tables:
@@ -423,6 +437,38 @@ def lookalike_works(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAU
     return find_lookalikes(t.publication, t.ledger)
 
 
+def audit_comment_context(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """For each audit entry of a registry record, the last comment made before it."""
+    t = _tables(spark, table_dir)
+    return comment_context.audit_comment_context(t.registry_record, t.registry_comment)
+
+
+def trouble_paths(spark: SparkSession, table_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Orders of audit events that often precede an unreleased or hidden record."""
+    return find_trouble_paths(_tables(spark, table_dir).registry_record, min_share)
+
+
+def registry_file_audit(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """Submissions whose file at the registry isn't what the ledger says."""
+    t = _tables(spark, table_dir)
+    return file_audit.registry_file_audit(t.ledger, t.registry_record)
+
+
+def release_waiting_times(
+    spark: SparkSession, table_dir: str, observed_until: dt.date = dt.date(2027, 6, 30)
+) -> DataFrame:
+    """How long submissions of each type wait for their release, those still waiting included."""
+    t = _tables(spark, table_dir)
+    reviews = read_table(spark, table_dir, "review_outcome")
+    return submissions.release_waiting_times(t.ledger, t.publication, reviews, observed_until)
+
+
+def submission_breaks(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """Periods in which the weekly number of submissions of a type kept its level."""
+    t = _tables(spark, table_dir)
+    return submissions.submission_breaks(t.ledger, t.publication)
+
+
 def submission_coverage(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
     t = _tables(spark, table_dir)
     return audits.submission_coverage(t, cfg, load_ledger(t.ledger))

@@ -1 +1,11 @@
-"""Table-level operators: each takes DataFrames and returns a DataFrame."""
+"""Table-level operators: each takes DataFrames and returns a DataFrame.
+
+Functions that run inside Spark tasks are shipped by value, so executors need
+pandas and numpy but not this package on their import path.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

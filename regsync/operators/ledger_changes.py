@@ -116,29 +116,31 @@ def media_refresh_values(
 
     Failures refresh too: their NULL ids erase the stored ones, so the next run
     posts the file again.  With both a new-media and a media-update reply for
-    one registry id, the update (the later stage) wins.
+    one registry id, the update (the later stage) wins.  ``file_known`` is true
+    where the request, and so its file's name and size, is known.
     """
     parsed = parse_media_replies(latest)
     routed = route_media_outcomes(parsed).where(F.col("action") == "refresh").select("request_key")
     refresh = parsed.join(routed, "request_key")
+    known = F.lit(True).alias("file_known")
     update_files = first_rows_by(media_rows, "registry_id", ["filename", "file_size", "pub_id"], ["filename", "file_size"])
+    fields = ["code", "media_id", "media_file_id", "filename", "file_size", "file_known"]
     upd = (
         refresh.where(F.col("stage") == "media_update")
-        .join(update_files, "registry_id", "left")
-        .select("registry_id", "pub_id", "code", "media_id", "media_file_id", "filename", "file_size", F.lit(2).alias("_rank"))
+        .join(update_files.select("*", known), "registry_id", "left")
+        .select("registry_id", "pub_id", *fields, F.lit(2).alias("_rank"))
     )
     parts = [upd]
     if new_rows is not None:
         new_files = first_rows_by(new_rows, "pub_id", ["ordinal"], ["filename", "file_size"])
         parts.append(
             refresh.where(F.col("stage") == "new_media")
-            .join(new_files, "pub_id", "left")
-            .select("registry_id", "pub_id", "code", "media_id", "media_file_id", "filename", "file_size", F.lit(1).alias("_rank"))
+            .join(new_files.select("*", known), "pub_id", "left")
+            .select("registry_id", "pub_id", *fields, F.lit(1).alias("_rank"))
         )
     allv = parts[0]
     for p in parts[1:]:
         allv = allv.unionByName(p)
-    fields = ["code", "media_id", "media_file_id", "filename", "file_size"]
     return (
         allv.where(F.col("registry_id").isNotNull())
         .groupBy("registry_id")
@@ -202,6 +204,7 @@ def apply_responses(
         F.col("media_file_id").alias("new_media_file_id"),
         placeholder_to_null("filename").alias("new_filename"),
         F.col("file_size").alias("new_size"),
+        F.coalesce("file_known", F.lit(False)).alias("_file_hit"),
     )
     deleted = deletion_registry_ids(latest).withColumn("_deleted", F.lit(True))
     joined = (
@@ -211,6 +214,8 @@ def apply_responses(
     )
     m = F.coalesce(F.col("_meta_hit"), F.lit(False))
     md = F.coalesce(F.col("_media_hit"), F.lit(False))
+    # A reply whose request is no longer known says nothing about the file.
+    file = F.coalesce(F.col("_file_hit"), F.lit(False))
 
     def pick(hit, new, old):
         return F.when(hit, F.col(new)).otherwise(F.col(old)).alias(old)
@@ -223,9 +228,8 @@ def apply_responses(
         pick(m, "new_ark", "ark"),
         pick(m, "new_repo_id", "repo_id"),
         pick(m, "new_modified_when", "modified_when"),
-        # A reply whose request is no longer known says nothing about the file.
-        F.coalesce(F.when(md, F.col("new_filename")), F.col("filename")).alias("filename"),
-        F.coalesce(F.when(md, F.col("new_size")), F.col("size")).alias("size"),
+        pick(file, "new_filename", "filename"),
+        pick(file, "new_size", "size"),
         pick(md, "new_code", "media_response_code"),
         pick(md, "new_media_id", "media_id"),
         pick(md, "new_media_file_id", "media_file_id"),

@@ -79,6 +79,10 @@ REGISTRY_RESPONSE = _schema(
     "body STRING, received_at TIMESTAMP_NTZ"
 )
 
+REVIEW_OUTCOME = _schema("registry_id BIGINT, outcome STRING, reviewed_on DATE")
+
+FILE_DOWNLOAD = _schema("download_id BIGINT, file_url STRING, status INT, content BINARY")
+
 CATALOG_SCHEMAS: dict[str, str] = {
     "publication": PUBLICATION,
     "pub_record": PUB_RECORD,
@@ -98,6 +102,9 @@ ALL_SCHEMAS: dict[str, str] = {
     "registry_response": REGISTRY_RESPONSE,
 }
 
+# Tables that only some jobs read, so a folder may lack them.
+OPTIONAL_SCHEMAS: dict[str, str] = {"review_outcome": REVIEW_OUTCOME, "file_download": FILE_DOWNLOAD}
+
 # Ids each catalog table joins on; a row lacking one cannot take part in any job.
 CATALOG_JOIN_IDS: dict[str, tuple[str, ...]] = {
     "publication": ("pub_id",),

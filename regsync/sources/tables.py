@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regsync.sources.schemas import ALL_SCHEMAS
+from regsync.sources.schemas import ALL_SCHEMAS, OPTIONAL_SCHEMAS
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read ``<table_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(ALL_SCHEMAS[name]).parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.schema({**ALL_SCHEMAS, **OPTIONAL_SCHEMAS}[name]).parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)

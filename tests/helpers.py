@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "publication", "pub_record", "record_file", "record_person", "funding_grant", "grant_link",
     "lab_user", "user_link", "ledger", "registry_record", "registry_comment", "registry_response",
+    "review_outcome", "file_download",
 )
 
 

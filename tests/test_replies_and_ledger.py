@@ -81,3 +81,24 @@ def test_run_summary_lists_every_stage(spark, sf0001):
     for r in summary.values():
         assert r.total == r.successes + r.failures == len(r.success_ids) + len(r.failure_ids)
         assert r.success_ids == sorted(r.success_ids)
+
+
+def test_a_file_of_unknown_size_replaces_the_old_size(spark):
+    """Made-up rows: one upload whose request is known and has no size, and one whose request is gone."""
+    from regsync.operators.ledger_changes import media_refresh_values
+    from regsync.plans import flows
+
+    ledger = frame(spark, "ledger", [
+        dict(id=i, registry_id=3000000 + i, pub_id=i, filename="old.pdf", size=111) for i in (1, 2)
+    ])
+    ok = '{"files": [{"media_id": 7, "media_file_id": 8}]}'
+    rows = [_reply(f"k{i}", "media_update", 200, ok, i, pub_id=i, registry_id=3000000 + i) for i in (1, 2)]
+    latest = replies.latest_replies(frame(spark, "registry_response", rows))
+    tables = Tables(**{n: frame(spark, n, []) for n in Tables.__dataclass_fields__})
+    cfg = SyncConfig()
+    media = spark.createDataFrame([(3000001, 1, "new.pdf", None)], "registry_id long, pub_id long, filename string, file_size long")
+    assert media_refresh_values(latest, None, media).count() == 2
+    new = flows.with_ordinal(flows.new_submission_candidates(tables, cfg, ledger), flows.NEW_ORDER, cfg)
+    updates = flows.with_ordinal(flows.metadata_update_candidates(tables, cfg, ledger), flows.UPDATE_ORDER, cfg)
+    got = apply_responses(ledger, latest, new, updates, media, cfg).collect()
+    assert {r.id: (r.filename, r.size, r.media_id) for r in got} == {1: ("new.pdf", None, 7), 2: ("old.pdf", 111, 7)}
