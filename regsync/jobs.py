@@ -32,6 +32,7 @@ from regsync.operators.ledger_rebuild import rebuild_ledger
 from regsync.operators.lookalikes import lookalike_works as find_lookalikes
 from regsync.operators.matching import drop_submitted
 from regsync.operators.outbox import pending_requests
+from regsync.operators.status_changes import status_changes as changed_status
 from regsync.operators.trouble_paths import trouble_paths as find_trouble_paths
 from regsync.operators.work_status import work_status as status_of_works
 from regsync.plans import flows
@@ -432,6 +433,13 @@ def work_status(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT)
     return status_of_works(t, cfg, load_ledger(t.ledger))
 
 
+def status_changes(
+    spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT, since: dt.date = dt.date(2026, 12, 1)
+) -> DataFrame:
+    """Works that the rows which came in since a date moved on, or back, on their way to the registry."""
+    return changed_status(_tables(spark, table_dir), cfg, since)
+
+
 def lookalike_works(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
     t = _tables(spark, table_dir)
     return find_lookalikes(t.publication, t.ledger)
