@@ -43,6 +43,7 @@ from regsync.sources import sinks
 from regsync.sources.ledger import ledger_load as load_ledger
 from regsync.sources.ledger import null_cleanup, pin_snapshot, snapshot_frame, snapshot_view
 from regsync.sources.tables import Tables, read_table
+from regsync.streaming import streams
 
 
 def _tables(spark: SparkSession, table_dir: str) -> Tables:
@@ -535,29 +536,38 @@ def release_risk_model(spark: SparkSession, table_dir: str, cfg: SyncConfig = DE
 
 # ---------------------------------------------------------------- streams
 
+# Each stream keeps its place and its state in ``state_dir``.  Give the same folder again
+# to go on after a stop; without one, a call starts from the beginning in a fresh folder.
 
-def response_stream_ledger(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
-    """Fold replies read as a stream into the ledger; the catalog and ledger stay fixed."""
-    from regsync.streaming.streams import stream_latest_replies
 
+def response_stream_ledger(
+    spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT, state_dir: str | None = None
+) -> DataFrame:
+    """Fold replies read as a stream into the ledger; the catalog and ledger stay fixed."""
     t = _tables(spark, table_dir)
     run = RunContext.start(spark, t, cfg, "response_stream", lists=False)
-    latest = stream_latest_replies(spark, table_dir, f"{run.run_dir}/stream")
+    latest = streams.stream_latest_replies(spark, table_dir, state_dir or f"{run.run_dir}/stream")
     return ledger_changes.apply_responses(t.ledger, latest, run.new_rows, run.update_rows, run.media_rows, cfg)
 
 
-def catalog_change_feed(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+def catalog_change_feed(
+    spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT, state_dir: str | None = None
+) -> DataFrame:
     """Record changes after the ledger's time, from records read as a stream."""
-    from regsync.streaming.streams import stream_catalog_changes
-
-    t = _tables(spark, table_dir)
-    return stream_catalog_changes(
-        spark, table_dir, snapshot_frame(t.ledger), cfg, f"{new_run_dir(spark, 'change_feed')}/stream"
-    )
+    ledger = snapshot_frame(_tables(spark, table_dir).ledger)
+    return streams.stream_catalog_changes(spark, table_dir, ledger, cfg, state_dir or new_run_dir(spark, "change_feed"))
 
 
-def comment_issue_monitor(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+def comment_issue_monitor(
+    spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT, state_dir: str | None = None
+) -> DataFrame:
     """Latest comment state per registry record, from comments read as a stream."""
-    from regsync.streaming.streams import stream_comment_issues
+    return streams.stream_comment_issues(spark, table_dir, state_dir or new_run_dir(spark, "comment_monitor"))
 
-    return stream_comment_issues(spark, table_dir, f"{new_run_dir(spark, 'comment_monitor')}/stream")
+
+def overdue_issues(
+    spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT, days: int = 14, state_dir: str | None = None
+) -> DataFrame:
+    """Issues that weren't closed in time, from comments read as a stream."""
+    folder = state_dir or new_run_dir(spark, "overdue_issues")
+    return streams.stream_overdue_issues(spark, table_dir, folder, cfg.as_of, days)

@@ -12,31 +12,38 @@ state store provider for large key counts).
 
 ``run_to_end`` drives a query with ``availableNow`` and returns when all
 input present at start has been processed; the same query runs continuously
-with a processing-time trigger.
+with a processing-time trigger.  Started again with the same ``state_dir``, a
+job goes on after the last file it finished.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regsync.config import SyncConfig
-from regsync.functions.columns import lit_timestamp
+from regsync.functions.columns import lit_timestamp, utc_time
 from regsync.operators.matching import match_submissions, updatable
 from regsync.operators.replies import REPLY_COLUMNS
 from regsync.operators.selection import repository_records
+from regsync.session import materialise
 from regsync.sources.schemas import ALL_SCHEMAS
 from regsync.functions.columns import truncate_to_millis
 
 
-def table_stream(spark: SparkSession, table_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+#: Input of one batch, so that a long backlog is worked off in batches that a cluster can hold.
+BATCH_BYTES = 64 << 30
+
+
+def table_stream(spark: SparkSession, table_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files of one table: ``<name>.parquet``, a file or a folder of files."""
     # A stream takes a plain path for a folder; a pattern, here of one name only, may match either.
     return (
         spark.readStream.schema(ALL_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{table_dir.rstrip('/')}/{name}.parque[t]")
     )
 
@@ -84,9 +91,9 @@ def latest_reply_stream(replies: DataFrame) -> DataFrame:
     )
 
 
-def stream_latest_replies(spark: SparkSession, table_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_latest_replies(spark: SparkSession, table_dir: str, state_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Consume the reply table as a stream; return the latest reply per key seen so far."""
-    updates = run_to_end(latest_reply_stream(table_stream(spark, table_dir, "registry_response", files_per_trigger)), state_dir)
+    updates = run_to_end(latest_reply_stream(table_stream(spark, table_dir, "registry_response", batch_bytes)), state_dir)
     rows = _read_updates(
         spark,
         updates,
@@ -103,8 +110,6 @@ def stream_latest_replies(spark: SparkSession, table_dir: str, state_dir: str, f
 
 def latest_record_stream(records: DataFrame, cfg: SyncConfig) -> DataFrame:
     """Streaming latest repository record per work (created since the cutoff)."""
-    import datetime as dt
-
     cutoff = lit_timestamp(dt.datetime.combine(cfg.lookback_cutoff, dt.time()))
     cands = repository_records(records, cfg).where(F.col("created_when") >= cutoff)
     return cands.groupBy("pub_id").agg(
@@ -127,10 +132,10 @@ def changes_for(latest: DataFrame, ledger: DataFrame, cfg: SyncConfig) -> DataFr
 
 
 def stream_catalog_changes(
-    spark: SparkSession, table_dir: str, ledger: DataFrame, cfg: SyncConfig, state_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, table_dir: str, ledger: DataFrame, cfg: SyncConfig, state_dir: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Watch records as a stream; the change rows of each work's current latest record."""
-    ledger = ledger.cache()
+    ledger = materialise(ledger)
 
     def emit(batch: DataFrame, batch_id: int) -> DataFrame:
         latest = batch.select("pub_id", "record_id", "doi", "repo_id", "modified_when")
@@ -142,7 +147,7 @@ def stream_catalog_changes(
         return heads.unionByName(changes.withColumn("is_head", F.lit(False)))
 
     updates = run_to_end(
-        latest_record_stream(table_stream(spark, table_dir, "pub_record", files_per_trigger), cfg), state_dir, emit
+        latest_record_stream(table_stream(spark, table_dir, "pub_record", batch_bytes), cfg), state_dir, emit
     )
     rows = _read_updates(
         spark,
@@ -170,9 +175,9 @@ def comment_state_stream(comments: DataFrame) -> DataFrame:
     )
 
 
-def stream_comment_issues(spark: SparkSession, table_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_comment_issues(spark: SparkSession, table_dir: str, state_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per registry record: its last comment seq and state, and whether an issue is open."""
-    updates = run_to_end(comment_state_stream(table_stream(spark, table_dir, "registry_comment", files_per_trigger)), state_dir)
+    updates = run_to_end(comment_state_stream(table_stream(spark, table_dir, "registry_comment", batch_bytes)), state_dir)
     rows = _read_updates(spark, updates, "registry_id bigint, last_seq int, date_added string, last_state string")
     last = rows.groupBy("registry_id").agg(F.max(F.struct("last_seq", "date_added", "last_state")).alias("c"))
     return last.select(
@@ -181,3 +186,49 @@ def stream_comment_issues(spark: SparkSession, table_dir: str, state_dir: str, f
         F.col("c.last_state").alias("last_state"),
         F.coalesce(F.col("c.last_state") == "O", F.lit(False)).alias("open"),
     )
+
+
+# ---------------------------------------------------------------- overdue issues
+
+
+def issue_stream(comments: DataFrame) -> DataFrame:
+    """Streaming openings and closings of each record, copies once."""
+    event = F.struct(utc_time("date_added").alias("at"), "seq", (F.col("state") == "C").alias("closes"))
+    return comments.where(F.col("state").isin("O", "C")).groupBy("registry_id").agg(F.collect_set(event).alias("events"))
+
+
+def issues_with_closing(events: DataFrame) -> DataFrame:
+    """Each opened issue with the time of the record's next closing comment, NULL while there is none."""
+    rows = events.select("registry_id", F.explode("events").alias("e")).select("registry_id", "e.*")
+    # From the last comment back, the closing passed last is the next one in time.
+    later = Window.partitionBy("registry_id").orderBy(F.desc("at"), F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.last(F.when(F.col("closes"), F.col("at")), ignorenulls=True).over(later)
+    return rows.withColumn("closed_at", closing).where("not closes").select(
+        "registry_id", "seq", F.col("at").alias("opened_at"), "closed_at"
+    )
+
+
+def stream_overdue_issues(
+    spark: SparkSession, table_dir: str, state_dir: str, as_of: dt.datetime, days: int, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Issues due before ``as_of`` that weren't closed within ``days`` times 24 hours.
+
+    The stream keeps every issue with its closing.  Whether an alarm is due is
+    asked of that table, so an issue becomes overdue as time passes even when
+    its record gets no more comments, and a closing that arrives late takes its
+    alarm back.  State grows with the comments of a record that open or close
+    issues.  Comments whose time can't be read are left out.
+    """
+    updates = run_to_end(
+        issue_stream(table_stream(spark, table_dir, "registry_comment", batch_bytes)),
+        state_dir,
+        lambda batch, _: issues_with_closing(batch),
+    )
+    rows = _read_updates(spark, updates, "registry_id bigint, seq int, opened_at timestamp_ntz, closed_at timestamp_ntz")
+    # Each batch repeats all issues of the records it touches, so an issue's last version counts.
+    latest = rows.groupBy("registry_id", "seq", "opened_at").agg(F.max_by("closed_at", "batch").alias("closed_at"))
+    due = latest.withColumn("due_at", F.col("opened_at") + F.expr(f"interval {24 * days} hours"))
+    in_time = F.coalesce(F.col("closed_at") <= F.col("due_at"), F.lit(False))
+    return due.where((F.col("due_at") < lit_timestamp(as_of)) & ~in_time).select(
+        "registry_id", "seq", "opened_at", "due_at", "closed_at"
+    )
