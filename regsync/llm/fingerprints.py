@@ -10,11 +10,14 @@ text; two fingerprints are compared on the anchors they share in the same order.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from regsync.llm.words import mix
 
@@ -103,21 +106,44 @@ def likeness(left: str, right: str) -> float:
     return len(rising) / len(union)
 
 
-def fingerprint_column(text: Column | str) -> Column:
-    """``fingerprint`` of each text."""
+def compare_versions(docs: DataFrame, text: str, versions: Sequence[str]) -> DataFrame:
+    """Fingerprints of the column ``text`` and of each column in ``versions``, and how alike each is to the first.
 
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t) for t in texts], dtype=object)
+    Gives ``fingerprint``, and ``<version>_fingerprint`` and
+    ``<version>_likeness`` for each version, beside all columns of ``docs`` but
+    the texts.  Columns of ``docs`` with one of these names are left out.  A NULL
+    text counts as empty; two empty texts are alike.  Every row is compared by
+    itself, so repeated rows and rows without an id are kept.
 
-    return F.pandas_udf(run, "string")(text)
-
-
-def likeness_column(left: Column | str, right: Column | str) -> Column:
-    """``likeness`` of two fingerprints; NULL if either is."""
-
-    def run(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series(
-            [None if a is None or b is None else likeness(a, b) for a, b in zip(one, other, strict=True)], dtype=float
-        )
-
-    return F.pandas_udf(run, "double")(left, right)
+    A row's texts go to Python one after the other, so only a few are there at
+    once.  A text that comes again within the next few rows, as a version of
+    another one, is fingerprinted once.
+    """
+    texts = [text, *versions]
+    added = ["fingerprint", *(f"{v}_{kind}" for v in versions for kind in ("fingerprint", "likeness"))]
+    kept = [c for c in docs.columns if c not in texts and c not in added]
+    fields = [docs.schema[c] for c in kept] + [
+        StructField(name, DoubleType() if name.endswith("_likeness") else StringType()) for name in added
+    ]
+    # The other columns come with the last text of their row only.
+    last = F.col("at") == len(versions)
+    rows = docs.select(F.struct(*kept).alias("row"), F.posexplode(F.array(*texts)).alias("at", "text"))
+    rows = rows.select("at", "text", F.when(last, F.col("row")).alias("row"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, marks = lru_cache(maxsize=2 * len(texts))(fingerprint), []
+        for batch in batches:
+            places, column, found = batch.column("at").to_pylist(), batch.column("text"), []
+            for i, place in enumerate(places):
+                marks = [*marks[:place], known(column[i].as_py())]
+                if place == len(versions):
+                    row = {"fingerprint": marks[0]}
+                    for version, mark in zip(versions, marks[1:], strict=True):
+                        row[f"{version}_fingerprint"], row[f"{version}_likeness"] = mark, likeness(marks[0], mark)
+                    found.append(row)
+            whole = batch.column("row").filter(pa.array([place == len(versions) for place in places], pa.bool_()))
+            kinds = pa.schema([(n, pa.float64() if n.endswith("_likeness") else pa.string()) for n in added])
+            columns = [*(whole.field(i) for i in range(len(kept))), *pa.RecordBatch.from_pylist(found, kinds).columns]
+            yield pa.record_batch(columns, [*kept, *added])
+
+    return rows.mapInArrow(run, StructType(fields))
