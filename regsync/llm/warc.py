@@ -25,7 +25,8 @@ MAGIC = b"\x1f\x8b\x08"
 #: Payloads from this size on are stored once.
 LEAST_SHARED = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_CHUNK = 1 << 20
+#: Bytes read at once: in the middle of a range, and where a record ends soon.
+_CHUNK, _STEP = 1 << 20, 1 << 12
 
 
 def _store(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -109,17 +110,54 @@ def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = 1
     return materialise(records.mapInArrow(run, "path string, size long"))
 
 
-def _member(file: pa.NativeFile, start: int) -> tuple[dict[str, str], bytes, int] | None:
+class _Onward:
+    """Reads a file once, from ``start`` on, and keeps what hasn't been passed yet.
+
+    Up to ``end`` it reads large chunks, and behind it little more than the last
+    record needs.
+    """
+
+    def __init__(self, file: pa.NativeFile, start: int, end: int) -> None:
+        file.seek(start)
+        self.file, self.first, self.end, self.data = file, start, end, bytearray()
+
+    def more(self) -> bool:
+        read = self.file.read(min(_CHUNK, max(self.end - self.first - len(self.data), _STEP)))
+        self.data += read
+        return bool(read)
+
+    def piece(self, place: int, size: int) -> bytes:
+        """Up to ``size`` bytes from ``place`` on; fewer only at the end of the file."""
+        at = place - self.first
+        while at + size > len(self.data) and self.more():
+            pass
+        return bytes(self.data[at : at + size])
+
+    def next_magic(self, place: int) -> int | None:
+        """The first place from ``place`` and before ``end`` that looks like a gzip member."""
+        while place < self.end:
+            del self.data[: place - self.first]
+            self.first = place
+            found = self.data.find(MAGIC)
+            if found >= 0:
+                return place + found if place + found < self.end else None
+            # The mark may have begun in the last bytes that were read.
+            place += max(len(self.data) - len(MAGIC) + 1, 0)
+            if not self.more():
+                return None
+        return None
+
+
+def _member(file: _Onward, start: int) -> tuple[dict[str, str], bytes, int] | None:
     """Headers, block and end of the record whose gzip member starts at ``start``, if one does."""
     unpacker, parts, at = zlib.decompressobj(31), [], start
-    file.seek(start)
     while not unpacker.eof:
-        chunk = file.read(_CHUNK if parts else 1 << 14)
-        if not chunk:
+        piece = file.piece(at, min(_STEP << len(parts), _CHUNK))
+        if not piece:
             return None
-        at += len(chunk)
+        at += len(piece)
         try:
-            parts.append(unpacker.decompress(chunk))
+            parts.append(unpacker.decompress(piece))
         except zlib.error:
             return None
         if len(parts) == 1 and not parts[0].startswith(b"WARC/1."):
@@ -132,22 +170,11 @@ def _member(file: pa.NativeFile, start: int) -> tuple[dict[str, str], bytes, int
     return fields, block[: int(size)], at - len(unpacker.unused_data)
 
 
-def _next_magic(file: pa.NativeFile, start: int, end: int) -> int | None:
-    """The first place from ``start`` and before ``end`` that looks like a gzip member."""
-    while start < end:
-        file.seek(start)
-        chunk = file.read(min(_CHUNK, end - start) + len(MAGIC) - 1)
-        found = chunk.find(MAGIC)
-        if found >= 0:
-            return start + found
-        start += _CHUNK
-    return None
-
-
 def records_in_range(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[dict[str, str], bytes]]:
     """All records that start in ``[start, end)``; damaged ones are passed over."""
-    while (at := _next_magic(file, start, end)) is not None:
-        record = _member(file, at)
+    onward = _Onward(file, start, end)
+    while (at := onward.next_magic(start)) is not None:
+        record = _member(onward, at)
         if record is None:
             start = at + 1
         else:
