@@ -32,6 +32,7 @@ from regsync.operators.ledger_rebuild import rebuild_ledger
 from regsync.operators.lookalikes import lookalike_works as find_lookalikes
 from regsync.operators.matching import drop_submitted
 from regsync.operators.outbox import pending_requests
+from regsync.operators.related_works import related_works as find_related_works
 from regsync.operators.status_changes import status_changes as changed_status
 from regsync.operators.trouble_paths import trouble_paths as find_trouble_paths
 from regsync.operators.work_status import work_status as status_of_works
@@ -446,6 +447,11 @@ def lookalike_works(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAU
     return find_lookalikes(t.publication, t.ledger)
 
 
+def related_works(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """For each work about to be submitted, the ten other works with the most relevant abstracts."""
+    return find_related_works(_tables(spark, table_dir).pub_record, unsubmitted_works(spark, table_dir, cfg))
+
+
 def audit_comment_context(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
     """For each audit entry of a registry record, the last comment made before it."""
     t = _tables(spark, table_dir)
