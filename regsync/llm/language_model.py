@@ -29,8 +29,10 @@ BACKOFF = 0.4
 FREQUENT_WORD, FREQUENT, FREQUENT_SHARE = 16, 4096, 2.0**-20
 #: A task reports a pair as possibly frequent from so many places on.
 REPORTED = 16
-#: About so many pairs meet their counts at a time.
-PART = 2_000_000
+#: About so many pairs meet their counts at a time, in some 100 MB, and so many such parts make a task.
+PART, TASK_PARTS = 1_000_000, 2
+#: About so many counts of words, and of pairs, are held by a counting task.
+HELD = 500_000
 
 
 def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +87,12 @@ def _counts(docs: DataFrame) -> tuple[int, tuple[np.ndarray, np.ndarray], tuple[
                 words = hasher.words(block)
                 waiting[0].append(words.hashes)
                 waiting[1].append(_pairs(words)[1])
-                if len(waiting[0]) >= 16:
+                if len(waiting[0]) >= 4:
                     singles, pairs = _merged(singles, waiting[0]), _merged(pairs, waiting[1])
-                    if len(singles) > PART:
+                    if len(singles) > HELD:
                         yield from rows(False, singles)
                         singles = none
-                    if len(pairs) > 4 * PART:
+                    if len(pairs) > HELD:
                         pairs = pairs[pairs > 1]
         yield from rows(False, _merged(singles, waiting[0]))
         pairs = _merged(pairs, waiting[1])
@@ -215,7 +217,10 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
         return owner, _elsewhere(keys, owner)
 
     def score(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        """All rare words and pairs of one part: count them, then sum what each document gets."""
+        """All rare words and pairs of one part: count them, then give what each place adds to its document.
+
+        Spark sums that per document.  So the rows are as many as the places, whatever the number of parts.
+        """
         if not rows:
             return
         kinds = [[], [], []]
@@ -237,9 +242,9 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
                 value -= np.log(n[np.searchsorted(rare, hashes[1][seen])])
             owners.append(owner[seen])
             values.append(value)
-        sums = pd.Series(np.concatenate(values)).groupby(np.concatenate(owners)).sum()
-        nothing = pa.nulls(len(sums), pa.int64())
-        yield pa.record_batch([pa.array(sums.index.to_numpy(np.int64)), nothing, nothing, pa.array(sums.to_numpy(float))], names)
+        for owner, value in zip(owners, values, strict=True):
+            nothing = pa.nulls(len(owner), pa.int64())
+            yield pa.record_batch([pa.array(owner), nothing, nothing, pa.array(value, pa.float64())], names)
 
     names = ["row", "doc_id", "n_words", "log_score"]
 
@@ -259,7 +264,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
         yield from score(waiting)
 
     kind = "part long, row long, keys binary, owners binary, gains binary, words binary, doc_ids array<long>, n_words array<long>, base array<double>"
-    dealt = docs.mapInArrow(explode, kind).repartition(parts, "part").sortWithinPartitions("part")
+    dealt = docs.mapInArrow(explode, kind).repartition(parts // TASK_PARTS + 1, "part").sortWithinPartitions("part")
     sums = dealt.mapInArrow(join, "row long, doc_id long, n_words long, log_score double").groupBy("row")
     return sums.agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")
