@@ -37,6 +37,7 @@ from regsync.operators.status_changes import status_changes as changed_status
 from regsync.operators.trouble_paths import trouble_paths as find_trouble_paths
 from regsync.operators.work_status import work_status as status_of_works
 from regsync.plans import flows
+from regsync.plans.next_run import media_uploads
 from regsync.plans.next_run import next_run_requests as requests_of_next_run
 from regsync.plans.run import RunContext
 from regsync.session import materialise, new_run_dir
@@ -255,10 +256,7 @@ def batch_success_counts(spark: SparkSession, table_dir: str, cfg: SyncConfig =
 
 def run_log(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
     """The run log of counted replies, written as JSON lines below a run folder."""
-    log = sinks.run_log_rows(_latest(spark, table_dir))
-    run_dir = new_run_dir(spark, "run_log")
-    sinks.write_run_log(log, run_dir)
-    return log
+    return sinks.write_run_log(sinks.run_log_rows(_latest(spark, table_dir)), new_run_dir(spark, "run_log"))
 
 
 # ---------------------------------------------------------------- requests and ledger writes
@@ -325,6 +323,11 @@ def next_run_requests(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEF
     return requests_of_next_run(spark, _tables(spark, table_dir), cfg)
 
 
+def media_upload_requests(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """The next run's file uploads with the bytes to send; those marked ``missing`` can't be sent."""
+    return media_uploads(spark, _tables(spark, table_dir), read_table(spark, table_dir, "file_download"), cfg)
+
+
 def ledger_rebuild(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
     """Rebuild a lost ledger from the registry's export and write it as a new version."""
     t = _tables(spark, table_dir)
@@ -403,7 +406,7 @@ def doi_backfill(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT)
 def ledger_verification(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
     """Ledger rows unknown to the registry; also written as CSV with a header."""
     t = _tables(spark, table_dir)
-    problems = registry_reports.ledger_verification(t.ledger, t.registry_record)
+    problems = materialise(registry_reports.ledger_verification(t.ledger, t.registry_record))
     sinks.write_csv(problems, f"{new_run_dir(spark, 'ledger_verification')}/problems_csv")
     return problems
 
@@ -528,16 +531,26 @@ def file_size_quantiles(spark: SparkSession, table_dir: str, cfg: SyncConfig = D
     return quantiles(_tables(spark, table_dir).record_file)
 
 
-def release_risk_model(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
-    """Scores per submission from a model trained on the registry's outcomes."""
+def _risk(t: Tables, outcomes: DataFrame, cfg: SyncConfig) -> DataFrame:
     from regsync.operators.risk_model import release_risk, risk_features
 
+    feats = risk_features(t.ledger, outcomes, t.publication, t.pub_record, t.record_file, t.record_person, cfg)
+    return release_risk(feats)[0]
+
+
+def release_risk_model(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """A score for every submission from a model trained on the registry's current states."""
+    from regsync.operators.risk_model import registry_states
+
     t = _tables(spark, table_dir)
-    feats = risk_features(
-        t.ledger, t.registry_record, t.publication, t.pub_record, t.record_file, t.record_person, cfg
-    )
-    scored, _auc = release_risk(feats)
-    return scored
+    return _risk(t, registry_states(t.registry_record), cfg)
+
+
+def review_outlook(spark: SparkSession, table_dir: str, cfg: SyncConfig = DEFAULT) -> DataFrame:
+    """How likely each submission's review ends without a release, learned from finished reviews."""
+    from regsync.operators.risk_model import finished_reviews
+
+    return _risk(_tables(spark, table_dir), finished_reviews(read_table(spark, table_dir, "review_outcome")), cfg)
 
 
 # ---------------------------------------------------------------- streams

@@ -48,6 +48,26 @@ def first_rows_by(df: DataFrame, key: str, order: list[str], fields: list[str])
     )
 
 
+def media_update_requests(media_rows: DataFrame) -> DataFrame:
+    """One upload per submission whose file changed, with the work's ``title``."""
+    media_first = first_rows_by(
+        media_rows, "registry_id", ["filename", "file_size", "pub_id"], ["pub_id", "filename", "media_id", "file_url", "title"]
+    )
+    rid = F.col("registry_id").cast("string")
+    return media_first.select(
+        F.lit("media_update").alias("stage"),
+        "pub_id",
+        "registry_id",
+        F.when(F.col("media_id").isNull(), F.lit("POST")).otherwise(F.lit("PUT")).alias("method"),
+        F.when(F.col("media_id").isNull(), F.concat(F.lit("/media/"), rid)).otherwise(
+            F.concat(F.lit("/media/"), rid, F.lit("/"), F.col("media_id").cast("string"))
+        ).alias("path"),
+        "filename",
+        "file_url",
+        "title",
+    )
+
+
 def outbox_requests_full(
     new_rows: DataFrame, update_rows: DataFrame, media_rows: DataFrame, latest: DataFrame
 ) -> DataFrame:
@@ -80,21 +100,6 @@ def outbox_requests_full(
         F.lit(None).cast("string").alias("filename"),
         F.lit(None).cast("string").alias("file_url"),
     )
-    media_first = first_rows_by(
-        media_rows, "registry_id", ["filename", "file_size", "pub_id"], ["pub_id", "filename", "media_id", "file_url"]
-    )
-    rid = F.col("registry_id").cast("string")
-    media = media_first.select(
-        F.lit("media_update").alias("stage"),
-        "pub_id",
-        "registry_id",
-        F.when(F.col("media_id").isNull(), F.lit("POST")).otherwise(F.lit("PUT")).alias("method"),
-        F.when(F.col("media_id").isNull(), F.concat(F.lit("/media/"), rid)).otherwise(
-            F.concat(F.lit("/media/"), rid, F.lit("/"), F.col("media_id").cast("string"))
-        ).alias("path"),
-        "filename",
-        "file_url",
-    )
     new_meta = _finish(new_meta)
     accepted = (
         parse_metadata_replies(latest)
@@ -116,6 +121,7 @@ def outbox_requests_full(
             "file_url",
         )
     )
+    media = media_update_requests(media_rows)
     return new_meta.unionByName(_finish(upd)).unionByName(_finish(media)).unionByName(_finish(new_media))
 
 

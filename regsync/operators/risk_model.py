@@ -1,7 +1,8 @@
 """Which submitted works are likely to end up unreleased or hidden in the registry.
 
 A logistic regression (Spark MLlib) over catalog and ledger features of each
-submission, labelled by the registry export.  Features are built with joins
+submission, learned from those whose outcome is known.  The
+others are scored too: they are the ones whose outcome is still to come.  Features are built with joins
 and grouped counts; training and scoring run on the executors.
 """
 
@@ -32,29 +33,28 @@ NUMERIC_FEATURES = (
 )
 
 
+def registry_states(registry_record: DataFrame) -> DataFrame:
+    """``label`` 1 for each ``registry_id`` that the registry's export has as unreleased or hidden, else 0."""
+    held_back = F.coalesce(F.col("workflow_status") == "SV", F.lit(False)) | F.coalesce("hidden_flag", F.lit(False))
+    return registry_record.groupBy("registry_id").agg(F.max(held_back.cast("double")).alias("label"))
+
+
+def finished_reviews(review_outcome: DataFrame) -> DataFrame:
+    """``label`` 1 for each ``registry_id`` whose review ended without a release, else 0."""
+    held_back = (F.col("outcome") != "released").cast("double")
+    return review_outcome.groupBy("registry_id").agg(F.max(held_back).alias("label"))
+
+
 def risk_features(
     ledger: DataFrame,
-    registry_record: DataFrame,
+    outcomes: DataFrame,
     publication: DataFrame,
     pub_record: DataFrame,
     record_file: DataFrame,
     record_person: DataFrame,
     cfg: SyncConfig,
 ) -> DataFrame:
-    """One row per ledger submission found in the registry, with features and label."""
-    label = (
-        registry_record.select("registry_id", "workflow_status", "hidden_flag")
-        .distinct()
-        .groupBy("registry_id")
-        .agg(
-            F.max(
-                (
-                    F.coalesce(F.col("workflow_status") == "SV", F.lit(False))
-                    | F.coalesce(F.col("hidden_flag"), F.lit(False))
-                ).cast("double")
-            ).alias("label")
-        )
-    )
+    """One row per ledger submission with its features; ``label`` is NULL where ``outcomes`` has none."""
     recs = repository_records(pub_record, cfg)
     latest = recs.groupBy("pub_id").agg(
         F.max(F.struct("record_id", "abstract")).alias("r"), F.count(F.lit(1)).alias("records")
@@ -64,7 +64,7 @@ def risk_features(
     works = publication.select("pub_id", type_key("pub_type").alias("pub_type"), "title", "number")
     rows = (
         ledger.select("id", "registry_id", "pub_id", "doi", "media_response_code")
-        .join(label, "registry_id")
+        .join(outcomes, "registry_id", "left")
         .join(works, "pub_id", "left")
         .join(latest, "pub_id", "left")
         .join(people, "record_id", "left")
@@ -100,14 +100,14 @@ def risk_pipeline() -> Pipeline:
 
 
 def release_risk(features: DataFrame, test_fraction: float = 0.25, seed: int = 7) -> tuple[DataFrame, float]:
-    """Train on one part, score every submission; returns scores and held-out AUC.
+    """Train on one part of the labelled submissions, score all; returns scores and held-out AUC.
 
     The part follows from a hash of ``id``, so a submission is on the same side
     in every pass and every run.
     """
     bucket = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(10_000))
     split = materialise(features.withColumn("is_test", bucket < int(test_fraction * 10_000)))
-    model = risk_pipeline().fit(split.where(~F.col("is_test")))
+    model = risk_pipeline().fit(split.where(~F.col("is_test") & F.col("label").isNotNull()))
     scored = model.transform(split).select(
         "id",
         "registry_id",
@@ -116,6 +116,6 @@ def release_risk(features: DataFrame, test_fraction: float = 0.25, seed: int = 7
         vector_to_array("probability")[1].alias("risk"),
         "is_test",
     )
-    held_out = scored.where("is_test")
+    held_out = scored.where("is_test and label is not null")
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(held_out)
     return scored, auc

@@ -16,43 +16,43 @@ from regsync.sources.schemas import CATALOG_JOIN_IDS, CATALOG_SCHEMAS, REGISTRY_
 # ---------------------------------------------------------------- catalog
 
 
+#: Where the good rows of a landed table are; each other folder beside it is named for what its rows lack.
+GOOD_ROWS = "landing_state=good"
+
+
 def catalog_load(spark: SparkSession, table_dir: str, landing_dir: str) -> DataFrame:
     """Land the eight catalog tables; rows lacking a join id go to quarantine.
 
-    Each table is read once with its declared schema.  The good rows are
-    written unchanged (repeats included) to ``<landing_dir>/<table>``; bad
-    rows go to ``<landing_dir>/quarantine`` with the table name and reason.
-    Counts come from the written output, so they describe what was landed.
+    Each table is read once with its declared schema and written once, good
+    rows unchanged (repeats included) to ``<landing_dir>/<table>/landing_state=good``
+    and bad rows beside them.  ``<landing_dir>/quarantine`` then gathers the bad
+    rows of all tables with the table name and reason.  Counts come from the
+    written output, so they describe what was landed.
     """
-    counts = []
+    counts, quarantined = [], []
     for name, ddl in CATALOG_SCHEMAS.items():
         df = spark.read.schema(ddl).parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
-        ids = CATALOG_JOIN_IDS[name]
-        missing = [F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in ids]
-        reason = F.concat_ws("; ", *missing)
-        tagged = df.withColumn("_reason", F.when(reason != "", reason))
-        good = tagged.where(F.col("_reason").isNull()).drop("_reason")
-        bad = tagged.where(F.col("_reason").isNotNull()).select(
-            F.lit(name).alias("table_name"),
-            F.col("_reason").alias("reason"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"),
+        reason = F.concat_ws("; ", *(F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in CATALOG_JOIN_IDS[name]))
+        state = F.when(reason == "", F.lit("good")).otherwise(reason)
+        df.withColumn("landing_state", state).write.partitionBy("landing_state").parquet(f"{landing_dir}/{name}")
+        landed = spark.read.schema(f"{ddl}, landing_state STRING").parquet(f"{landing_dir}/{name}")
+        good = F.col("landing_state") == "good"
+        counts.append(
+            landed.agg(
+                F.count(F.lit(1)).alias("rows_read"),
+                F.count_if(good).alias("rows_kept"),
+                F.count_if(~good).alias("rows_quarantined"),
+            ).select(F.lit(name).alias("table_name"), "rows_read", "rows_kept", "rows_quarantined")
         )
-        good.write.mode("errorifexists").parquet(f"{landing_dir}/{name}")
-        bad.write.mode("append").parquet(f"{landing_dir}/quarantine")
-        kept = spark.read.parquet(f"{landing_dir}/{name}").agg(F.count(F.lit(1)).alias("rows_kept"))
-        counts.append(kept.select(F.lit(name).alias("table_name"), "rows_kept"))
-    kept = reduce(DataFrame.unionByName, counts)
-    quarantined = (
-        spark.read.parquet(f"{landing_dir}/quarantine")
-        .groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    )
-    return kept.join(quarantined, "table_name", "left").select(
-        "table_name",
-        (F.col("rows_kept") + F.coalesce("rows_quarantined", F.lit(0))).cast("bigint").alias("rows_read"),
-        F.col("rows_kept").cast("bigint").alias("rows_kept"),
-        F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined"),
-    )
+        quarantined.append(
+            landed.where(~good).select(
+                F.lit(name).alias("table_name"),
+                F.col("landing_state").alias("reason"),
+                F.to_json(F.struct(*df.columns)).alias("row_json"),
+            )
+        )
+    reduce(DataFrame.unionByName, quarantined).write.parquet(f"{landing_dir}/quarantine")
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- registry exports

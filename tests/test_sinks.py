@@ -8,6 +8,7 @@ from regsync import jobs
 from regsync.config import SyncConfig
 from regsync.operators.nesting import author_lists
 from regsync.sources.tables import Tables
+from tests.builders import tables
 
 
 def test_candidates_csv_round_trip(spark, sf001):
@@ -37,3 +38,23 @@ def test_payload_lines_round_trip(spark, sf001):
         for r in rows:
             got = back[(kind, r.ordinal)]
             assert got.pub_id == r.pub_id and json.loads(got.document) == json.loads(r.document)
+
+
+def test_catalog_lands_good_rows_and_quarantines_the_rest(spark, tmp_path):
+    from regsync.sources.loaders import GOOD_ROWS, catalog_load
+    from regsync.sources.schemas import CATALOG_SCHEMAS
+
+    made_up = tables(
+        spark,
+        publication=[dict(pub_id=1, title="a"), dict(pub_id=1, title="a"), dict(title="b")],
+        grant_link=[dict(grant_id=1), dict(pub_id=2), dict()],
+    )
+    for name in CATALOG_SCHEMAS:
+        getattr(made_up, name).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    got = {r[0]: tuple(r[1:]) for r in catalog_load(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+    assert set(got) == set(CATALOG_SCHEMAS)
+    assert got["publication"] == (3, 2, 1) and got["grant_link"] == (3, 0, 3) and got["lab_user"] == (0, 0, 0)
+    landed = spark.read.parquet(f"{tmp_path}/out/publication/{GOOD_ROWS}")
+    assert landed.columns == made_up.publication.columns and landed.count() == 2
+    bad = spark.read.parquet(f"{tmp_path}/out/quarantine").where("table_name = 'grant_link'").collect()
+    assert sorted(r.reason for r in bad) == ["grant_id is null", "grant_id is null; pub_id is null", "pub_id is null"]

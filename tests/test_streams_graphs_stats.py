@@ -126,16 +126,24 @@ def test_file_size_quantiles_rank_bounds(spark, sf001):
             assert ranks and min(abs(k - q * n) for k in ranks) <= tol + 1
 
 
-def test_risk_model_scores_every_labelled_submission(spark, sf001):
-    from regsync.operators.risk_model import release_risk, risk_features
+def test_risk_model_scores_every_submission(spark, sf001):
+    from regsync.operators.risk_model import finished_reviews, registry_states, release_risk, risk_features
+    from regsync.sources.tables import read_table
 
     t = Tables.read(spark, sf001)
-    feats = risk_features(t.ledger, t.registry_record, t.publication, t.pub_record, t.record_file, t.record_person, SyncConfig())
-    scored, auc = release_risk(feats)
-    rows = scored.collect()
-    assert len(rows) == feats.count()
-    assert all(0.0 <= r.risk <= 1.0 for r in rows)
-    assert 0.0 <= auc <= 1.0
+    ids = sorted(r.id for r in t.ledger.select("id").collect())
+    reviews = finished_reviews(read_table(spark, sf001, "review_outcome"))
+    least = {"states": 0.0, "reviews": 0.65}
+    for name, outcomes in (("states", registry_states(t.registry_record)), ("reviews", reviews)):
+        scored, auc = release_risk(
+            risk_features(t.ledger, outcomes, t.publication, t.pub_record, t.record_file, t.record_person, SyncConfig())
+        )
+        rows = scored.collect()
+        assert sorted(r.id for r in rows) == ids
+        assert any(r.label is None for r in rows)
+        assert all(0.0 <= r.risk <= 1.0 for r in rows)
+        # The registry's states hardly depend on the features, the reviews do.
+        assert least[name] <= auc <= 1.0
 
 
 def test_risk_model_finds_a_known_signal(spark):

@@ -9,7 +9,7 @@ from regsync.config import SyncConfig
 from regsync.operators.matching import drop_submitted
 from regsync.operators.outbox import FAILED_CALL, deliver
 from regsync.plans import flows
-from regsync.plans.next_run import next_run_requests
+from regsync.plans.next_run import media_uploads, next_run_requests
 from regsync.sources.ledger import snapshot_frame
 from tests.builders import frame, tables
 
@@ -103,3 +103,24 @@ def test_next_run_sends_failures_again(spark):
     assert _next(spark, ("new_metadata", None, 500, "{}")) == [("new_metadata", None, "POST", True)]
     assert _next(spark, accepted, ("new_media", 3000001, 500, "{}")) == [("media_update", 3000001, "POST", True)]
     assert _next(spark, accepted, stored) == []
+
+
+def test_uploads_carry_the_last_file_fetched_whole(spark):
+    # replies and downloads made up for the test
+    answers = (("new_metadata", None, 200, '{"registry_id": 3000001}'), ("new_media", 3000001, 500, "{}"))
+    replies = [
+        dict(request_key=str(n), stage=stage, pub_id=1, registry_id=rid, status=status, body=body, received_at=WHEN)
+        for n, (stage, rid, status, body) in enumerate(answers)
+    ]
+    work = eligible_work(spark, registry_response=replies)
+
+    def uploads(*downloads):
+        files = spark.createDataFrame(downloads, "download_id bigint, file_url string, status int, content binary")
+        return media_uploads(spark, work, files, SyncConfig()).collect()
+
+    (waiting,) = uploads((1, "elsewhere/x.pdf", 200, b"x"), (2, None, 200, b"y"))
+    assert (waiting.missing, waiting.content, waiting.retried, waiting.registry_id) == (True, None, True, 3000001)
+    url = f"{SyncConfig().file_url_prefix}qt1/qt1.pdf"
+    (ready,) = uploads((1, url, 200, b"old"), (2, url, 200, b"new"), (3, url, 503, b"<html>"), (4, url, 200, None))
+    assert (ready.missing, bytes(ready.content), ready.method) == (False, b"new", "POST")
+    assert url.endswith("/" + ready.upload_name)
