@@ -30,6 +30,8 @@ BEGINNINGS = (3, 4, 5, 6)
 PRIOR, LEAST_TEXTS = 4.0, 3
 #: Taken off each word's score, so that chance segments of clean text stay short.
 DRIFT = 0.5
+#: A word that comes again within so many words says less than before.
+NEAR = 30
 #: Segments below this sum say nothing.
 LEAST_SUM = 1.5
 
@@ -159,14 +161,20 @@ def _fit_scores(counts: pd.DataFrame, clean: list[str], toxic: list[str], base:
 def _segments(hasher: WordHasher, model: ToxicityModel, block: TextBlock) -> Iterator[tuple[int, list]]:
     """Number of words and best segments of each document.
 
-    Each repeat of a word in a text says half as much as the one before.
+    A word that comes again within ``NEAR`` words says half as much as before,
+    so repetitive junk stays low while separate passages each count in full.
     """
     features, index, bounds = _features(hasher, block)
     scores = model.word_scores(features)[index]
     raised = np.flatnonzero(scores > 0)
-    owner = np.searchsorted(bounds, raised, "right")
-    repeat = pd.Series(raised).groupby(owner * features.shape[1] + index[raised], sort=False).cumcount()
-    scores[raised] *= 0.5 ** np.minimum(repeat.to_numpy(), 60)
+    same = np.searchsorted(bounds, raised, "right") * features.shape[1] + index[raised]
+    order = np.argsort(same, kind="stable")
+    raised, same = raised[order], same[order]
+    fresh = np.ones(len(raised), bool)
+    fresh[1:] = (np.diff(same) != 0) | (np.diff(raised) > NEAR)
+    # How many places lie between each one and the last that counts in full.
+    repeat = np.arange(len(raised)) - np.maximum.accumulate(np.where(fresh, np.arange(len(raised)), 0))
+    scores[raised] *= 0.5 ** np.minimum(repeat, 60)
     for d in range(len(block)):
         own = scores[bounds[d] : bounds[d + 1]]
         yield len(own), best_segments(own)
@@ -175,12 +183,13 @@ def _segments(hasher: WordHasher, model: ToxicityModel, block: TextBlock) -> Ite
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 20_000) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most about ``per_label`` texts of each label are used, whole; equal
-    texts count once.  The two halves of the sample score each other for the
+    At most about ``per_label`` documents of each label are used, whole; equal
+    texts count once, and labels without a document don't count.  The two halves of the sample score each other for the
     calibration.  Unless both labels occur, every text gets the same low score.
     """
     marked = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     marked = marked.groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
+    marked = marked.join(docs.where(F.col("text").isNotNull()).select("doc_id"), "doc_id", "left_semi")
     # The sample's size is bounded by the parameter, so it can go to every task.
     marked = F.broadcast(sample_per_label(marked, "toxic", "doc_id", per_label))
     half = F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")

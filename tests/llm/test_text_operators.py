@@ -217,6 +217,24 @@ def test_toxicity_is_learned(spark, odd):
     assert toxicity.score_toxicity(docs, unlabelled).where("score >= 0.3").count() == 0
 
 
+def test_separate_toxic_passages_are_all_found():
+    # a model made up for the test: six words are toxic, all others clean
+    hasher = toxicity.WordHasher(toxicity.ALNUM)
+    bad = ["vile", "scum", "filth", "rot", "grim", "hex"]
+
+    def block(texts):
+        return next(iter(toxicity.text_blocks(pa.array(texts))))
+
+    features, _, _ = toxicity._features(hasher, block([" ".join(bad)]))
+    hashes = np.sort(features[-1])
+    model = toxicity.ToxicityModel(hashes, np.full(len(hashes), 2.0))
+    clean = " ".join(f"w{i}" for i in range(60))
+    ((_, apart),) = toxicity._segments(hasher, model, block([" ".join([clean, " ".join(bad)] * 6)]))
+    assert len(apart) == 6 and len({total for _, _, total in apart}) == 1
+    ((_, junk),) = toxicity._segments(hasher, model, block(["scum " * 200]))
+    assert sum(total for _, _, total in junk) < apart[0][2]
+
+
 def test_recurring_templates_keep_their_first_line(spark, odd, empty):
     notice = "Accept all {} cookies to go on"
     long = words(60, 9)
@@ -268,6 +286,41 @@ def test_licenses_are_found_without_the_word_licence(spark):
     assert all(label in r.labels.split(",") and r.score == 0.9 for r, label in zip(got, texts.values(), strict=True))
 
 
+def test_licence_texts_and_headers_are_found(spark, empty):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "you may not use this file except in compliance with the License.": "apache-2.0",
+        "it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either "
+        "version 3 of the License": "gpl-3.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "See https://creativecommons.org/licenses/by-sa/4.0/ for more": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": "cc-by-nc-sa",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted": "isc",
+    }
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    got = licenses.license_summary(docs).orderBy("doc_id").collect()
+    for row, label in zip(got, texts.values(), strict=True):
+        assert label in row.labels.split(",") and row.score >= 0.9
+    assert licenses.license_summary(empty).count() == 0
+
+
+def test_every_licence_statement_has_its_place(spark):
+    text = "GPL 2.0 for the core and the rest GPL, x GPL"
+    (row,) = licenses.license_statements(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(d.start, d.end, d.label) for d in row.detections] == [(0, 3, "gpl-2.0"), (9, 10, "gpl"), (11, 12, "gpl")]
+
+
+def test_every_signature_holds_its_word_within_reach():
+    # Optional parts are left out or kept, and of alternatives the longest is taken.
+    for label, word, pattern in licenses.SIGNATURES:
+        plain = re.sub(r"\(\?:([^()]*)\)\??", lambda m: max(m[1].split("|"), key=len), pattern)
+        for way in re.sub(r"\[(.)[^]]*\]|(.)\?", r"\1\2", plain).split("|"):
+            places = [i for i, w in enumerate(way.split()) if w == word]
+            assert any(i <= licenses.REACH and len(way.split()) - i <= licenses.REACH + 1 for i in places), (label, way)
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     page = "<p>" + "same " * 50 + "</p>"
     rows = [(1, "http://a.example/é x", page), (2, None, page), (3, "u", "tiny"), (4, "u", "tiny"), (5, "u", None), (None, "u", page)]
