@@ -1,12 +1,17 @@
 """Drop lines whose template already occurred in another document.
 
 Lines are sorted into a tree of fixed depth: by their number of words, then by
-their first words.  Numbers count as one variable field.  Below that, a line is
-cut into quarters, and two lines share a template if at least three quarters
-agree, so any one stretch may vary too (a name, a title, a date in words).
+their first words.  Numbers count as one variable field.  Most leaves hold one
+line only, or equal ones.  In the others, lines become templates in two ways:
+
+- The words that are rarest at their place in the leaf are fields, up to a
+  quarter of the line.  So several fields may vary: a name here, a town there.
+- Any one quarter of the line may vary, so that a line with a changed stretch
+  meets the others even where many of them have changes of their own.
+
 Short lines agree by chance more easily, so a varied one must recur in several
 documents, as must a line of one or two words.
-All of it is column expressions; each template is a few hashed keys.
+All of it is column expressions; each template is a hashed key.
 """
 
 from __future__ import annotations
@@ -18,39 +23,86 @@ from regsync.session import materialise
 
 #: First words that lines of one template share in any case.
 LEADING = 2
-#: Equal lines of so many words, and lines of ``VARIED`` words with one other quarter, are no chance.
+#: Equal lines of so many words, and lines of ``VARIED`` words with fields, are no chance.
 SHORTEST, VARIED = 3, 12
 #: Other templates count if so many different documents have them.
 SEVERAL = 3
 QUARTERS = 4
 
+LINE = ("_id", "_text", "_line")
+
 
-def template_keys(line: Column) -> Column:
-    """The ``key`` of each template of a line, and whether it is ``weak``: it counts only in ``SEVERAL`` documents.
+def split_lines(docs: DataFrame) -> DataFrame:
+    """The lines of each text: a hash of each word, the leaf, the key of the whole line and whether that is ``weak``.
 
-    Blank lines have none, nor have lines of one or two words without a letter,
-    such as brackets and rules, which are part of a text's form.
+    Blank lines are left out, and so are lines of one or two words without a
+    letter, such as brackets and rules, which are part of a text's form.
     """
-    masked = F.regexp_replace(F.lower(line), r"[0-9]+", "0")
-    words = F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ")
-
-    def keys(words: Column) -> Column:
-        size, quarter = F.size(words), F.ceil(F.size(words) / QUARTERS).cast("int")
-        hashed = [F.xxhash64(F.slice(words, quarter * i + 1, quarter)) for i in range(QUARTERS)]
-        path = F.xxhash64(size, F.slice(words, 1, LEADING))
-        whole = F.struct(F.xxhash64(path, F.lit(-1), *hashed).alias("key"), (size < SHORTEST).alias("weak"))
-        loose = [
-            # A quarter within the first words, or past the last one, has nothing that could vary.
-            F.when(
-                (quarter * (i + 1) > LEADING) & (quarter * i < size),
-                F.struct(F.xxhash64(path, F.lit(i), *hashed[:i], *hashed[i + 1 :]).alias("key"), (size < VARIED).alias("weak")),
-            )
-            for i in range(QUARTERS)
-        ]
-        return F.when((size >= SHORTEST) | F.array_join(words, "").rlike(r"\p{L}"), F.array_compact(F.array(whole, *loose)))
-
-    # The words are computed once and named, instead of in every key.
-    return F.flatten(F.transform(F.array(words), keys))
+    lines = docs.select("_id", "_text", F.posexplode(F.split("text", "\n")).alias("_line", "line"))
+    masked = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), r"[0-9]+", "0"), r"\s+", " "))
+    lines = lines.select(*LINE, masked.alias("line"), F.split(masked, " ").alias("words"))
+    size = F.size("words")
+    return lines.where((size >= SHORTEST) | F.col("line").rlike(r"\p{L}")).select(
+        *LINE,
+        F.xxhash64("line").alias("key"),
+        (size < SHORTEST).alias("weak"),
+        F.xxhash64(size, F.slice("words", 1, LEADING)).alias("leaf"),
+        F.transform("words", lambda w: F.hash(w)).alias("words"),
+    )
+
+
+def _quarter() -> Column:
+    return F.ceil(F.size("words") / QUARTERS).cast("int")
+
+
+def quarter_templates(lines: DataFrame) -> DataFrame:
+    """Keys of each line without one of its quarters."""
+    words, quarter = F.col("words"), _quarter()
+
+    def without(i: int) -> Column:
+        rest = F.concat(F.slice(words, 1, quarter * i), F.slice(words, quarter * (i + 1) + 1, F.size(words)))
+        # A quarter within the first words, or past the last one, has nothing that could vary.
+        return F.when((quarter * (i + 1) > LEADING) & (quarter * i < F.size(words)), F.xxhash64("leaf", F.lit(i), rest))
+
+    keys = F.array_compact(F.array(*(without(i) for i in range(QUARTERS))))
+    return lines.select(*LINE, F.explode(keys).alias("key"), (F.size(words) < VARIED).alias("weak"))
+
+
+def field_templates(lines: DataFrame) -> DataFrame:
+    """The key of each line without its fields, the words that few lines of its leaf have at their place.
+
+    Copies of a text count once.  All lines of a template have its fixed words,
+    and fewer have any one field's word.  As at most a quarter of the words are
+    fields, the first word beyond a quarter, from the rarest on, tells how many
+    have the fixed ones.
+    """
+    once = lines.groupBy("_text", "_line").agg(F.min("_id").alias("_id"), F.any_value("leaf").alias("leaf"), F.any_value("words").alias("words"))
+    # Written, so that joins can split the places of a very common template.
+    places = materialise(once.select(*LINE, "leaf", F.posexplode("words").alias("place", "word")))
+    common = materialise(places.groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("n")))
+    found = places.join(common, ["leaf", "place", "word"]).groupBy(*LINE, "leaf")
+    found = found.agg(F.array_sort(F.collect_list(F.struct("place", "word", "n"))).alias("words"))
+    fixed = F.get(F.array_sort("words.n"), _quarter())
+    # Fields stay as places without a word.
+    template = F.transform("words", lambda w: F.when(w["n"] >= F.col("fixed"), w["word"]).otherwise(0))
+    return found.withColumn("fixed", fixed).select(
+        *LINE, F.xxhash64("leaf", F.lit(-1), template).alias("key"), (F.size("words") < VARIED).alias("weak")
+    )
+
+
+def recurring_templates(keyed: DataFrame) -> DataFrame:
+    """The lines that an earlier document has, by any of their keys; weak keys count in ``SEVERAL`` documents."""
+    first = (
+        keyed.groupBy("key")
+        .agg(F.min("_id").alias("first"), F.min_by("_text", "_id").alias("text"), F.max("_id").alias("last"))
+        .where("first < last")
+        .drop("last")
+    )
+    met = materialise(keyed.join(first, "key").where("first < _id and text != _text").select("key", "weak", *LINE))
+    # The first document isn't among those met.  Written, as a join can split a very common key only if both sides are read anew.
+    counted = met.where("weak").groupBy("key").agg(F.count_distinct("_text").alias("n"))
+    several = materialise(counted.where(F.col("n") >= SEVERAL - 1).select("key"))
+    return met.where("not weak").unionByName(met.where("weak").join(several, "key", "left_semi")).select(*LINE)
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -66,29 +118,23 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_dropped").withColumns(
         {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "_text": F.xxhash64("text")}
     )
-    lines = docs.select("_id", "_text", F.posexplode(F.split("text", "\n")).alias("_line", "line"))
-    # Written once, as both the first places and the join with them read all keys.
-    keyed = materialise(lines.select("_id", "_text", "_line", F.inline(template_keys(F.col("line")))))
-    first = (
-        keyed.groupBy("key")
-        .agg(F.min("_id").alias("first"), F.min_by("_text", "_id").alias("text"), F.max("_id").alias("last"))
-        .where("first < last")
-        .drop("last")
-    )
-    met = materialise(keyed.join(first, "key").where("first < _id and text != _text").select("key", "weak", "_id", "_text", "_line"))
-    # The first document isn't among those met.  Written, as a join can split a very common key only if both sides are read anew.
-    counted = met.where("weak").groupBy("key").agg(F.count_distinct("_text").alias("n"))
-    several = materialise(counted.where(F.col("n") >= SEVERAL - 1).select("key"))
-    recurring = (
-        met.where("not weak")
-        .unionByName(met.where("weak").join(several, "key", "left_semi"))
-        .groupBy("_id", "_text")
-        .agg(F.collect_set("_line").alias("_dropped"))
+    lines = materialise(split_lines(docs))
+    # Only leaves where different texts have different lines can hold a template with fields.
+    varied = (
+        lines.where(F.size("words") >= SHORTEST)
+        .groupBy("leaf")
+        .agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("_text", "key") for f in (F.min, F.max)))
+        .where("min__text < max__text and min_key < max_key")
     )
+    shared = materialise(lines.join(materialise(varied.select("leaf")), "leaf", "left_semi").select(*LINE, "leaf", "words"))
+    templates = materialise(quarter_templates(shared).unionByName(field_templates(shared)))
+    dropped = recurring_templates(lines.select("key", "weak", *LINE)).unionByName(recurring_templates(templates))
+    # Copies of a text share its lines' fate.
+    recurring = dropped.groupBy("_text").agg(F.collect_set("_line").alias("_dropped"))
     parts = F.split("text", "\n")
     kept = F.filter(parts, lambda line, i: ~F.array_contains("_dropped", i))
     return (
-        docs.join(recurring, ["_id", "_text"], "left")
+        docs.join(recurring, "_text", "left")
         .withColumns(
             {
                 "n_lines": F.coalesce(F.size(parts), F.lit(0)).cast("long"),

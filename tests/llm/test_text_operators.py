@@ -259,6 +259,19 @@ def test_short_templates_go_where_several_documents_have_them(spark):
     assert all(got[i].text == "}\n\n" + " ".join(words(9, i)) for i in (1, 2, 3))
 
 
+def test_templates_may_have_several_fields(spark):
+    # log lines made up for the test
+    names, towns = ["Anna", "Tom", "Anna", "Kim", "Lee"], ["Paris", "Rome", "Oslo", "Oslo", "Bonn"]
+    said = "The member {} logged in today from the town of {} using our site"
+    other = "The member {} would rather not say which {} gave that old boat away"
+    rows = [(i, said.format(n, t) + f"\n{' '.join(words(14, i))}") for i, (n, t) in enumerate(zip(names, towns, strict=True))]
+    rows += [(9, said.format("Max", "Nice")), (9, said.format("Max", "Nice")), (10, other.format("Max", "aunt"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert [got[i].n_dropped for i in (0, 1, 2, 3, 4, 9, 10)] == [0, 1, 1, 1, 1, 1, 0]
+    assert all(got[i].text == " ".join(words(14, i)) for i in (1, 2, 3, 4))
+
+
 def test_licenses(spark, odd):
     texts = {
         1: "Licensed under CC BY-NC 4.0. All rights reserved, cc by",
