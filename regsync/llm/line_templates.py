@@ -81,13 +81,15 @@ def field_templates(lines: DataFrame) -> DataFrame:
     places = materialise(once.select(*LINE, "leaf", F.posexplode("words").alias("place", "word")))
     common = materialise(places.groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("n")))
     found = places.join(common, ["leaf", "place", "word"]).groupBy(*LINE, "leaf")
-    found = found.agg(F.array_sort(F.collect_list(F.struct("place", "word", "n"))).alias("words"))
-    fixed = F.get(F.array_sort("words.n"), _quarter())
-    # Fields stay as places without a word.
-    template = F.transform("words", lambda w: F.when(w["n"] >= F.col("fixed"), w["word"]).otherwise(0))
-    return found.withColumn("fixed", fixed).select(
-        *LINE, F.xxhash64("leaf", F.lit(-1), template).alias("key"), (F.size("words") < VARIED).alias("weak")
-    )
+    found = found.agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("words"))
+
+    def template(fixed: Column) -> Column:
+        # Fields stay as places without a word.
+        return F.xxhash64("leaf", F.lit(-1), F.transform("words", lambda w: F.when(w["n"] >= fixed, w["word"]).otherwise(0)))
+
+    # Sorted once and named, instead of for every word.
+    key = F.transform(F.array(F.get(F.sort_array("words.n"), _quarter())), template)[0]
+    return found.select(*LINE, key.alias("key"), (F.size("words") < VARIED).alias("weak"))
 
 
 def recurring_templates(keyed: DataFrame) -> DataFrame:
