@@ -40,15 +40,20 @@ def split_lines(docs: DataFrame) -> DataFrame:
     """
     lines = docs.select("_id", "_text", F.posexplode(F.split("text", "\n")).alias("_line", "line"))
     masked = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), r"[0-9]+", "0"), r"\s+", " "))
-    lines = lines.select(*LINE, masked.alias("line"), F.split(masked, " ").alias("words"))
-    size = F.size("words")
-    return lines.where((size >= SHORTEST) | F.col("line").rlike(r"\p{L}")).select(
-        *LINE,
-        F.xxhash64("line").alias("key"),
-        (size < SHORTEST).alias("weak"),
-        F.xxhash64(size, F.slice("words", 1, LEADING)).alias("leaf"),
-        F.transform("words", lambda w: F.hash(w)).alias("words"),
-    )
+
+    def parts(line: Column, words: Column) -> Column:
+        size = F.size(words)
+        found = F.struct(
+            F.xxhash64(line).alias("key"),
+            (size < SHORTEST).alias("weak"),
+            F.xxhash64(size, F.slice(words, 1, LEADING)).alias("leaf"),
+            F.transform(words, lambda w: F.hash(w)).alias("words"),
+        )
+        return F.when((size >= SHORTEST) | line.rlike(r"\p{L}"), found)
+
+    # The line and its words are computed once and named, instead of for every part.
+    found = F.transform(F.array(masked), lambda line: F.transform(F.array(F.split(line, " ")), lambda words: parts(line, words))[0])
+    return lines.select(*LINE, F.inline(F.array_compact(found)))
 
 
 def _quarter() -> Column:
