@@ -1,9 +1,11 @@
 """Works not yet submitted whose title resembles a submitted work's.
 
-Two titles that share four fifths of their words also share one of their
-rarest words: of n words in order of rarity, one of the first n - ceil(0.8 n) + 1.
-Only those words are joined on, so common words bring titles together only where
-a title has no rarer ones, and no pair is lost.  Equal titles are compared once.
+Two titles that share four fifths of their words differ in few: in at most a
+ninth of both their lengths.  So the words are dealt into parts, two more than
+may differ.  A word that only one title has spoils one part, and at least two
+parts agree.  Titles are joined on pairs of parts, which hold several words
+each: common words alone bring no titles together, and no pair is lost.  Equal
+titles are compared once.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from regsync.session import materialise
 
 # Shared words are at least 4 of 5 different ones: a similarity of 0.8, in whole numbers.
 SHARED, OF = 4, 5
+#: Titles that may differ in more words are joined on single parts, as pairs would be too many.
+PAIRED = 8
 
 
 def title_words(title: Column) -> Column:
@@ -23,6 +27,34 @@ def title_words(title: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(runs, F.lower)))
 
 
+def _differing(both: Column) -> Column:
+    """How many words at most only one of two similar titles has, by the sum of their lengths."""
+    return F.floor(both * (OF - SHARED) / (OF + SHARED)).cast("int")
+
+
+def _part(word: Column, parts: Column) -> Column:
+    return F.pmod(F.hash(word), parts)
+
+
+def part_keys(titles: DataFrame) -> DataFrame:
+    """A row per title and choice of parts: their numbers ``at``, of ``parts`` in all, and the ``key`` of their words.
+
+    The number of parts depends on the other title's length, so each that may come up is there.
+    """
+    size = F.size("words")
+    fewest, most = F.ceil(size * SHARED / OF).cast("int"), F.floor(size * OF / SHARED).cast("int")
+    dealt = titles.withColumn("differ", F.explode(F.sequence(_differing(size + fewest), _differing(size + most))))
+    dealt = dealt.withColumn("parts", F.col("differ") + F.when(F.col("differ") <= PAIRED, 2).otherwise(1))
+    last = F.col("parts") - 1
+    pairs = F.flatten(
+        F.transform(F.sequence(F.lit(0), last - 1), lambda i: F.transform(F.sequence(i + 1, last), lambda j: F.array(i, j)))
+    )
+    single = F.transform(F.sequence(F.lit(0), last), lambda i: F.array(i))
+    chosen = dealt.withColumn("at", F.explode(F.when(F.col("differ") <= PAIRED, pairs).otherwise(single)))
+    words = F.filter("words", lambda w: F.array_contains("at", _part(w, F.col("parts"))))
+    return chosen.withColumn("key", F.xxhash64("differ", "at", words))
+
+
 def lookalike_works(publication: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per unsubmitted work with lookalikes: their number, and the most similar (lowest id in a tie)."""
     known = ledger.select("pub_id").distinct().withColumn("submitted", F.lit(True))
@@ -37,31 +69,23 @@ def lookalike_works(publication: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count_if("submitted").alias("works"),
         F.count_if(~F.col("submitted")).alias("open_works"),
     )
-    titles = materialise(titles.withColumn("title_id", F.sha2(F.array_join("words", " "), 256)))
-    exploded = titles.select("title_id", F.explode("words").alias("word"))
-    counts = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    size = F.size("rare")
-    rarest = (
-        exploded.join(counts, "word")
-        .groupBy("title_id")
-        .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("rare"))
-        .select("title_id", F.slice("rare", F.lit(1), size - F.ceil(size * SHARED / OF).cast("int") + 1).alias("rare"))
-        .select("title_id", F.transform("rare", lambda r: r["word"]).alias("rare"))
-    )
-    keyed = materialise(titles.join(rarest, "title_id").withColumn("word", F.explode("rare")))
-    left = keyed.where("open_works > 0").select("word", "words", "rare")
-    right = keyed.where("works > 0").select(
-        "word", "submitted_pub_id", "works", F.col("words").alias("other"), F.col("rare").alias("other_rare")
-    )
+    # Written, so that the join can split a very common key.
+    keyed = materialise(part_keys(titles))
+    left = keyed.where("open_works > 0").select("key", "differ", "parts", "at", "words")
+    right = keyed.where("works > 0").select("key", "submitted_pub_id", "works", F.col("words").alias("other"))
     shared = F.size(F.array_intersect("words", "other"))
     union = F.size("words") + F.size("other") - shared
+    only_one = F.concat(F.array_except("words", "other"), F.array_except("other", "words"))
+    spoilt = F.transform(only_one, lambda w: _part(w, F.col("parts")))
+    agreeing = F.array_except(F.sequence(F.lit(0), F.col("parts") - 1), spoilt)
     pairs = (
-        left.join(right, "word")
+        left.join(right, "key")
+        .where(F.col("differ") == _differing(F.size("words") + F.size("other")))
         .where(F.size("words") * OF >= F.size("other") * SHARED)
         .where(F.size("other") * OF >= F.size("words") * SHARED)
-        # Titles that meet at several words count at the first one.
-        .where(F.col("word") == F.array_intersect("rare", "other_rare")[0])
         .where(shared * OF >= union * SHARED)
+        # Titles that agree in more parts count at the first ones.
+        .where(F.slice(agreeing, F.lit(1), F.size("at")) == F.col("at"))
         .select("words", "submitted_pub_id", "works", (shared / union).alias("similarity"))
     )
     best = pairs.groupBy("words").agg(
