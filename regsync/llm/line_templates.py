@@ -11,12 +11,14 @@ line only, or equal ones.  In the others, lines become templates in two ways:
 
 Short lines agree by chance more easily, so a varied one must recur in several
 documents, as must a line of one or two words.
-All of it is column expressions; each template is a hashed key.
+Each template is a hashed key.  All lines of a template are in one leaf, so the
+lines move once, to the others of their leaf.  Leaves too large for one task are
+compared by joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsync.session import materialise
@@ -28,6 +30,8 @@ SHORTEST, VARIED = 3, 12
 #: Other templates count if so many different documents have them.
 SEVERAL = 3
 QUARTERS = 4
+#: Lines of the largest leaf that one task takes.
+LEAF_LINES = 1 << 18
 
 LINE = ("_id", "_text", "_line")
 
@@ -60,8 +64,8 @@ def _quarter() -> Column:
     return F.ceil(F.size("words") / QUARTERS).cast("int")
 
 
-def quarter_templates(lines: DataFrame) -> DataFrame:
-    """Keys of each line without one of its quarters."""
+def quarter_keys() -> Column:
+    """Keys of a line without one of its quarters."""
     words, quarter = F.col("words"), _quarter()
 
     def without(i: int) -> Column:
@@ -69,8 +73,23 @@ def quarter_templates(lines: DataFrame) -> DataFrame:
         # A quarter within the first words, or past the last one, has nothing that could vary.
         return F.when((quarter * (i + 1) > LEADING) & (quarter * i < F.size(words)), F.xxhash64("leaf", F.lit(i), rest))
 
-    keys = F.array_compact(F.array(*(without(i) for i in range(QUARTERS))))
-    return lines.select(*LINE, F.explode(keys).alias("key"), (F.size(words) < VARIED).alias("weak"))
+    return F.array_compact(F.array(*(without(i) for i in range(QUARTERS))))
+
+
+def field_key(counts: str) -> Column:
+    """The key of a line without its fields, from how many lines of its leaf have each word at its place."""
+
+    def template(fixed: Column) -> Column:
+        # Fields stay as places without a word.
+        return F.xxhash64("leaf", F.lit(-1), F.transform(counts, lambda w: F.when(w["n"] >= fixed, w["word"]).otherwise(0)))
+
+    # Sorted once and named, instead of for every word.
+    return F.transform(F.array(F.get(F.sort_array(f"{counts}.n"), F.ceil(F.size(counts) / QUARTERS).cast("int"))), template)[0]
+
+
+def quarter_templates(lines: DataFrame) -> DataFrame:
+    """Keys of each line without one of its quarters."""
+    return lines.select(*LINE, F.explode(quarter_keys()).alias("key"), (F.size("words") < VARIED).alias("weak"))
 
 
 def field_templates(lines: DataFrame) -> DataFrame:
@@ -87,14 +106,7 @@ def field_templates(lines: DataFrame) -> DataFrame:
     common = materialise(places.groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("n")))
     found = places.join(common, ["leaf", "place", "word"]).groupBy(*LINE, "leaf")
     found = found.agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("words"))
-
-    def template(fixed: Column) -> Column:
-        # Fields stay as places without a word.
-        return F.xxhash64("leaf", F.lit(-1), F.transform("words", lambda w: F.when(w["n"] >= fixed, w["word"]).otherwise(0)))
-
-    # Sorted once and named, instead of for every word.
-    key = F.transform(F.array(F.get(F.sort_array("words.n"), _quarter())), template)[0]
-    return found.select(*LINE, key.alias("key"), (F.size("words") < VARIED).alias("weak"))
+    return found.select(*LINE, field_key("words").alias("key"), (F.size("words") < VARIED).alias("weak"))
 
 
 def recurring_templates(keyed: DataFrame) -> DataFrame:
@@ -112,6 +124,48 @@ def recurring_templates(keyed: DataFrame) -> DataFrame:
     return met.where("not weak").unionByName(met.where("weak").join(several, "key", "left_semi")).select(*LINE)
 
 
+def recurring_by_joins(lines: DataFrame) -> DataFrame:
+    """``_text`` and ``_line`` of the lines that an earlier document has, for leaves of any size."""
+    # Only leaves where different texts have different lines can hold a template with fields.
+    varied = (
+        lines.where(F.size("words") >= SHORTEST)
+        .groupBy("leaf")
+        .agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("_text", "key") for f in (F.min, F.max)))
+        .where("min__text < max__text and min_key < max_key")
+    )
+    shared = materialise(lines.join(materialise(varied.select("leaf")), "leaf", "left_semi").select(*LINE, "leaf", "words"))
+    templates = materialise(quarter_templates(shared).unionByName(field_templates(shared)))
+    found = recurring_templates(lines.select("key", "weak", *LINE)).unionByName(recurring_templates(templates))
+    return found.select("_text", "_line")
+
+
+def recurring_in_leaves(lines: DataFrame) -> DataFrame:
+    """``_text`` and ``_line`` of the lines that an earlier document has.
+
+    The lines move once, to their leaf; all counts are windows within leaves.
+    """
+    # Copies of a text count once.
+    copies = Window.partitionBy("leaf", "_text", "_line").orderBy("_id")
+    once = lines.drop("weak").repartition("leaf").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    places = once.select(*LINE, "leaf", F.col("key").alias("whole"), F.posexplode("words").alias("place", "word"))
+    counted = places.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("leaf", "place", "word")))
+    counted = counted.groupBy("leaf", *LINE, "whole").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("counts"))
+    counted = counted.withColumn("words", F.col("counts.word"))
+    size = F.size("words")
+    # Lines of one or two words recur as a whole only.
+    varied = F.when(size >= SHORTEST, F.array_append(quarter_keys(), field_key("counts"))).otherwise(F.array().cast("array<long>"))
+    keys = F.concat(
+        F.array(F.struct(F.col("whole").alias("key"), (size < SHORTEST).alias("weak"))),
+        F.transform(varied, lambda key: F.struct(key.alias("key"), (size < VARIED).alias("weak"))),
+    )
+    same = Window.partitionBy("leaf", "key")
+    keyed = counted.select("leaf", *LINE, F.inline(keys)).withColumn("first", F.min(F.struct("_id", "_text")).over(same))
+    met = keyed.where("first._id < _id and first._text != _text").drop("first")
+    met = met.withColumn("nth", F.dense_rank().over(same.orderBy("_text"))).withColumn("texts", F.max("nth").over(same))
+    # The first document isn't among those met.
+    return met.where(~F.col("weak") | (F.col("texts") >= SEVERAL - 1)).select("_text", "_line")
+
+
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Replace each ``text`` by its lines that no earlier document has; add ``n_lines`` and ``n_dropped``.
 
@@ -125,23 +179,21 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_dropped").withColumns(
         {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "_text": F.xxhash64("text")}
     )
-    lines = materialise(split_lines(docs))
-    # Only leaves where different texts have different lines can hold a template with fields.
-    varied = (
-        lines.where(F.size("words") >= SHORTEST)
-        .groupBy("leaf")
-        .agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("_text", "key") for f in (F.min, F.max)))
-        .where("min__text < max__text and min_key < max_key")
-    )
-    shared = materialise(lines.join(materialise(varied.select("leaf")), "leaf", "left_semi").select(*LINE, "leaf", "words"))
-    templates = materialise(quarter_templates(shared).unionByName(field_templates(shared)))
-    dropped = recurring_templates(lines.select("key", "weak", *LINE)).unionByName(recurring_templates(templates))
+    # Taken apart anew for each use, as the lines' words take as much room as the texts.
+    lines = split_lines(docs)
+    large = materialise(lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LEAF_LINES).select("leaf"))
+    if large.isEmpty():
+        dropped = recurring_in_leaves(lines)
+    else:
+        dropped = recurring_in_leaves(lines.join(F.broadcast(large), "leaf", "left_anti"))
+        dropped = dropped.unionByName(recurring_by_joins(materialise(lines.join(F.broadcast(large), "leaf", "left_semi"))))
     # Copies of a text share its lines' fate.
     recurring = dropped.groupBy("_text").agg(F.collect_set("_line").alias("_dropped"))
     parts = F.split("text", "\n")
     kept = F.filter(parts, lambda line, i: ~F.array_contains("_dropped", i))
     return (
-        docs.join(recurring, "_text", "left")
+        # The lines to drop grow with the documents, too many for each task to hold.
+        docs.join(recurring.hint("merge"), "_text", "left")
         .withColumns(
             {
                 "n_lines": F.coalesce(F.size(parts), F.lit(0)).cast("long"),

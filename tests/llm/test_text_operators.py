@@ -272,6 +272,28 @@ def test_templates_may_have_several_fields(spark):
     assert all(got[i].text == " ".join(words(14, i)) for i in (1, 2, 3, 4))
 
 
+def test_large_leaves_drop_the_same_lines_as_small_ones(spark, monkeypatch):
+    # notices made up for the test
+    notes = ["The member {} logged in today from the town of {} using our site", "Posted by {} in {}", "Read more"]
+    rows = [(i % 37, "\n".join(n.format(*words(2, i * 3 + k)) for k, n in enumerate(notes)) + f"\n{' '.join(words(9, i))}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for most in (1 << 18, 20, 0):
+        monkeypatch.setattr(line_templates, "LEAF_LINES", most)
+        found.append(sorted(map(tuple, line_templates.drop_recurring_lines(docs).collect())))
+    assert sum(row[-1] for row in found[0]) > 60
+    assert found[0] == found[1] == found[2]
+
+
+def test_lines_move_once_to_their_leaf(spark):
+    rows = [(i, f"The member {i} of this old club lives in a town by the sea") for i in range(9)]
+    lines = line_templates.split_lines(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id _id", "xxhash64(text) _text", "text"))
+    dropped = line_templates.recurring_in_leaves(lines).distinct()
+    assert dropped.count() == 8
+    moved = line_templates.recurring_in_leaves(lines)._jdf.queryExecution().executedPlan().toString()
+    assert moved.count("Exchange") == 1
+
+
 def test_licenses(spark, odd):
     texts = {
         1: "Licensed under CC BY-NC 4.0. All rights reserved, cc by",
