@@ -18,6 +18,9 @@ compared by joins.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,27 +40,31 @@ LINE = ("_id", "_text", "_line")
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """The lines of each text: a hash of each word, the leaf, the key of the whole line and whether that is ``weak``.
+    """The lines of each text, numbers masked: the leaf, the key of the whole line and whether that is ``weak``.
 
     Blank lines are left out, and so are lines of one or two words without a
     letter, such as brackets and rules, which are part of a text's form.
     """
     lines = docs.select("_id", "_text", F.posexplode(F.split("text", "\n")).alias("_line", "line"))
-    masked = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), r"[0-9]+", "0"), r"\s+", " "))
-
-    def parts(line: Column, words: Column) -> Column:
-        size = F.size(words)
-        found = F.struct(
-            F.xxhash64(line).alias("key"),
-            (size < SHORTEST).alias("weak"),
-            F.xxhash64(size, F.slice(words, 1, LEADING)).alias("leaf"),
-            F.transform(words, lambda w: F.hash(w)).alias("words"),
-        )
-        return F.when((size >= SHORTEST) | line.rlike(r"\p{L}"), found)
+    numbered = F.regexp_replace(F.lower("line"), r"[0-9]+", "0")
+    # Most lines have single spaces only, which is quicker to see than to replace.
+    uneven = reduce(or_, (F.col("line").contains(c) for c in ("  ", "\t", "\v", "\f", "\r")))
+    masked = F.trim(F.when(uneven, F.regexp_replace(numbered, r"\s+", " ")).otherwise(numbered))
+    lines = lines.select(*LINE, masked.alias("line")).withColumn("size", F.size(F.split("line", " ")))
+    found = F.struct(
+        F.xxhash64("line").alias("key"),
+        (F.col("size") < SHORTEST).alias("weak"),
+        F.xxhash64("size", F.substring_index("line", " ", LEADING)).alias("leaf"),
+        "line",
+    )
+    # A filter would be moved before the masking, which would then be done twice.
+    kept = F.when((F.col("size") >= SHORTEST) | F.col("line").rlike(r"\p{L}"), found)
+    return lines.select(*LINE, F.inline(F.array_compact(F.array(kept))))
+
 
-    # The line and its words are computed once and named, instead of for every part.
-    found = F.transform(F.array(masked), lambda line: F.transform(F.array(F.split(line, " ")), lambda words: parts(line, words))[0])
-    return lines.select(*LINE, F.inline(F.array_compact(found)))
+def word_hashes(line: str) -> Column:
+    """A hash of each word of a masked line."""
+    return F.transform(F.split(line, " "), lambda w: F.hash(w))
 
 
 def _quarter() -> Column:
@@ -128,36 +135,46 @@ def recurring_by_joins(lines: DataFrame) -> DataFrame:
     """``_text`` and ``_line`` of the lines that an earlier document has, for leaves of any size."""
     # Only leaves where different texts have different lines can hold a template with fields.
     varied = (
-        lines.where(F.size("words") >= SHORTEST)
+        lines.where("not weak")
         .groupBy("leaf")
         .agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("_text", "key") for f in (F.min, F.max)))
         .where("min__text < max__text and min_key < max_key")
     )
-    shared = materialise(lines.join(materialise(varied.select("leaf")), "leaf", "left_semi").select(*LINE, "leaf", "words"))
+    shared = lines.join(materialise(varied.select("leaf")), "leaf", "left_semi")
+    shared = materialise(shared.select(*LINE, "leaf", word_hashes("line").alias("words")))
     templates = materialise(quarter_templates(shared).unionByName(field_templates(shared)))
     found = recurring_templates(lines.select("key", "weak", *LINE)).unionByName(recurring_templates(templates))
     return found.select("_text", "_line")
 
 
+def word_places(lines: DataFrame) -> DataFrame:
+    """A row for each word of the lines that may share a template with fields, and one for each other line.
+
+    Only leaves where different texts have different lines can hold such a
+    template.  Lines of leaves with a single text recur nowhere and are left out.
+    """
+    # Copies of a text count once.
+    copies = Window.partitionBy("leaf", "_text", "_line").orderBy("_id")
+    once = lines.repartition("leaf").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    leaf = Window.partitionBy("leaf")
+    differ = {name: F.min(c).over(leaf) < F.max(c).over(leaf) for name, c in (("texts_differ", "_text"), ("lines_differ", "key"))}
+    once = once.withColumns(differ).where("texts_differ")
+    # Lines of one or two words recur as a whole only, and so do lines that are all alike.
+    once = once.select(*LINE, "leaf", F.struct("key", "weak").alias("whole"), F.expr("lines_differ and not weak").alias("varied"), "line")
+    words = F.when(F.col("varied"), word_hashes("line")).otherwise(F.array(F.lit(0)))
+    return once.select(*LINE, "leaf", "whole", "varied", F.posexplode(words).alias("place", "word"))
+
+
 def recurring_in_leaves(lines: DataFrame) -> DataFrame:
     """``_text`` and ``_line`` of the lines that an earlier document has.
 
     The lines move once, to their leaf; all counts are windows within leaves.
     """
-    # Copies of a text count once.
-    copies = Window.partitionBy("leaf", "_text", "_line").orderBy("_id")
-    once = lines.drop("weak").repartition("leaf").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    places = once.select(*LINE, "leaf", F.col("key").alias("whole"), F.posexplode("words").alias("place", "word"))
-    counted = places.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("leaf", "place", "word")))
-    counted = counted.groupBy("leaf", *LINE, "whole").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("counts"))
+    counted = word_places(lines).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("leaf", "place", "word")))
+    counted = counted.groupBy("leaf", *LINE, "whole", "varied").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("counts"))
     counted = counted.withColumn("words", F.col("counts.word"))
-    size = F.size("words")
-    # Lines of one or two words recur as a whole only.
-    varied = F.when(size >= SHORTEST, F.array_append(quarter_keys(), field_key("counts"))).otherwise(F.array().cast("array<long>"))
-    keys = F.concat(
-        F.array(F.struct(F.col("whole").alias("key"), (size < SHORTEST).alias("weak"))),
-        F.transform(varied, lambda key: F.struct(key.alias("key"), (size < VARIED).alias("weak"))),
-    )
+    varied = F.when(F.col("varied"), F.array_append(quarter_keys(), field_key("counts"))).otherwise(F.array().cast("array<long>"))
+    keys = F.concat(F.array("whole"), F.transform(varied, lambda key: F.struct(key.alias("key"), (F.size("words") < VARIED).alias("weak"))))
     same = Window.partitionBy("leaf", "key")
     keyed = counted.select("leaf", *LINE, F.inline(keys)).withColumn("first", F.min(F.struct("_id", "_text")).over(same))
     met = keyed.where("first._id < _id and first._text != _text").drop("first")
@@ -179,7 +196,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_dropped").withColumns(
         {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "_text": F.xxhash64("text")}
     )
-    # Taken apart anew for each use, as the lines' words take as much room as the texts.
+    # Taken apart anew for each use, as the lines take as much room as the texts.
     lines = split_lines(docs)
     large = materialise(lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LEAF_LINES).select("leaf"))
     if large.isEmpty():

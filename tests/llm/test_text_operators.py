@@ -294,6 +294,17 @@ def test_lines_move_once_to_their_leaf(spark):
     assert moved.count("Exchange") == 1
 
 
+def test_only_leaves_with_different_lines_are_taken_apart(spark):
+    # Lines made up for the test: one that all texts have, one that varies, and one of each text's own.
+    notice, said = "One notice for{}all of you", "The member {} of this old club lives in a town by the sea"
+    rows = [(i, f"{notice.format(gap)}\n{said.format('abcd'[i])}\n{' '.join(words(9, i))}") for i, gap in enumerate([" ", "  ", "\t", " \r "])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    lines = line_templates.split_lines(docs.selectExpr("doc_id _id", "xxhash64(text) _text", "text"))
+    assert line_templates.word_places(lines).count() == 4 + 4 * len(said.split())
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {0: rows[0][1]} | {i: " ".join(words(9, i)) for i in (1, 2, 3)}
+
+
 def test_licenses(spark, odd):
     texts = {
         1: "Licensed under CC BY-NC 4.0. All rights reserved, cc by",
